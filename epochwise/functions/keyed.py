@@ -97,3 +97,20 @@ def random_rank(df: DataFrame, draw: Column, id_col: str, group_cols: list | Non
     d = df.withColumn("_u", draw)
     return exact_rank(d, ["_u", id_col], uniform_bucket(F.col("_u"), buckets),
                       group_cols, out).drop("_u")
+
+
+def with_quantile_bucket(df: DataFrame, column: str, out: str = "_qb", buckets: int = 1024,
+                         accuracy: int = 10_000) -> DataFrame:
+    """Add a bucket column monotone in ``column`` with roughly equal row counts.
+
+    Boundaries come from one approximate-quantile pass; rows are placed by a
+    binary search over them (MLlib's Bucketizer), so ranking by a natural key
+    still spreads its rows over many window partitions.
+    """
+    from pyspark.ml.feature import Bucketizer
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = df.agg(F.percentile_approx(F.col(column).cast("double"), probs, accuracy).alias("b")).first()["b"] or []
+    splits = [float("-inf")] + sorted(set(float(b) for b in bounds)) + [float("inf")]
+    d = df.withColumn("_qv", F.col(column).cast("double"))
+    d = Bucketizer(splits=splits, inputCol="_qv", outputCol=out).transform(d)
+    return d.withColumn(out, F.col(out).cast("int")).drop("_qv")
