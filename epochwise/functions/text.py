@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 # neither letter, digit nor white space.
 TOKEN_PATTERN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]"
 
-# Unicode-aware leading and trailing white space.
-_EDGE_WS = r"(?U)^\s+|\s+$"
+# White space: ASCII controls tab to carriage return, space, NEL and every
+# Unicode separator (Zs, Zl, Zp).
+WS_CLASS = r"[\t\n\x{0B}\f\r \x{85}\p{Z}]"
+_EDGE_WS = f"^{WS_CLASS}+|{WS_CLASS}+$"
 
 
 def strip_ws(c: Column) -> Column:
