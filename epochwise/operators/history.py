@@ -37,9 +37,22 @@ def clean_history(raw: DataFrame) -> DataFrame:
     count once.  Runs of exercise 10 log accuracy in percent and are rescaled.
     One hash aggregate with a struct maximum does the choice without a sort.
     """
+    return history_rows(history_winners(raw))
+
+
+def history_winners(raw: DataFrame) -> DataFrame:
+    """(run_id, epoch, w): w is the winning raw row, ordered by file time then path.
+
+    Keeping the ordering fields in ``w`` lets later increments be merged with
+    the same rule (a struct maximum is associative and idempotent).
+    """
     d = raw.withColumn("run_id", run_id_from_path(F.col("source_file")))
-    best = d.groupBy("run_id", "epoch").agg(
+    return d.groupBy("run_id", "epoch").agg(
         F.max(F.struct("file_modified_at", "source_file", *METRICS)).alias("w"))
+
+
+def history_rows(best: DataFrame) -> DataFrame:
+    """Clean-history columns from winner rows; exercise-10 accuracies become fractions."""
     pct = F.col("run_id").startswith("10.")
     return best.select(
         "run_id", "epoch", "w.train_loss", "w.test_loss",

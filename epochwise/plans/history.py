@@ -35,6 +35,51 @@ def run_metrics_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
     return h
 
 
+HISTORY_BUCKETS = 64
+
+
+def _bucketed(winners: DataFrame, buckets: int) -> DataFrame:
+    return winners.withColumn("bucket", F.pmod(F.xxhash64("run_id"), F.lit(buckets)).cast("int"))
+
+
+def store_history(raw: DataFrame, table_dir: str, buckets: int = HISTORY_BUCKETS) -> None:
+    """Create the stored history table at ``table_dir`` from raw metric rows.
+
+    Rows keep their winner-ordering fields and are partitioned into hash
+    buckets of run_id, so a later merge rewrites only the buckets it touches.
+    """
+    _bucketed(hx.history_winners(raw), buckets).write.mode("overwrite").partitionBy("bucket").parquet(table_dir)
+
+
+def merge_history(spark: SparkSession, table_dir: str, raw_increment: DataFrame,
+                  buckets: int = HISTORY_BUCKETS) -> None:
+    """Upsert newly arrived metric rows into the stored history table in place.
+
+    The increment is cleaned with the history's winner rule; per (run_id,
+    epoch) the stored row and the increment's row compete under the same rule,
+    so a later file replaces, an absent pair is inserted and re-applying an
+    increment changes nothing.  Only the hash buckets the increment touches are
+    read (partition pruning) and rewritten (dynamic partition overwrite); the
+    merged buckets are checkpointed first so the rewrite never reads the files
+    it replaces.
+    """
+    inc = _bucketed(hx.history_winners(raw_increment), buckets)
+    touched = [r["bucket"] for r in inc.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    stored = spark.read.parquet(table_dir).filter(F.col("bucket").isin(touched))
+    both = stored.unionByName(inc)
+    merged = both.groupBy("bucket", "run_id", "epoch").agg(F.max("w").alias("w"))
+    merged = merged.repartition("bucket").checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(table_dir))
+
+
+def read_stored_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The clean history held in a stored history table."""
+    return hx.history_rows(spark.read.parquet(table_dir))
+
+
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read per-run history CSV files written by :func:`run_metrics_ingest`."""
     schema = ("epoch int, train_loss double, test_loss double, train_accuracy double, "
