@@ -18,6 +18,18 @@ def _zero() -> Column:
     return F.lit(0.0)
 
 
+def let(value: Column, fn) -> Column:
+    """``fn(v)`` with ``value`` evaluated once per row and bound to ``v``.
+
+    The optimizer inlines a column that is referenced once into the expression
+    that uses it, even inside a lambda, where it would then be re-evaluated for
+    every element: chained array transforms would cost O(n^2) per image or
+    worse.  Binding the value as the single element of an array evaluates it
+    once, so every transform below stays linear in the pixels.
+    """
+    return F.get(F.transform(F.array(value), fn), 0)
+
+
 def _inside(y, x, h, w) -> Column:
     return (y >= 0) & (y < h) & (x >= 0) & (x < w)
 
@@ -41,13 +53,13 @@ def normalize(data: Column, mean: float = 0.5, std: float = 0.5) -> Column:
 
 def hflip(data: Column, w: Column) -> Column:
     """Mirror every row: (c, y, x) takes (c, y, W - 1 - x)."""
-    return F.transform(data, lambda v, i: F.get(data, i - (i % w) + (w - 1 - (i % w))))
+    return let(data, lambda d: F.transform(d, lambda v, i: F.get(d, i - (i % w) + (w - 1 - (i % w)))))
 
 
 def pad_crop(data: Column, c_n, h, w, oy, ox, pad: int, out_h: int, out_w: int) -> Column:
     """Zero-pad by ``pad`` on each side and take the window at (oy, ox)."""
-    return over_output(c_n, F.lit(out_h), F.lit(out_w),
-                       lambda c, y, x: pixel(data, c, y + oy - pad, x + ox - pad, h, w))
+    return let(data, lambda d: over_output(c_n, F.lit(out_h), F.lit(out_w),
+                                           lambda c, y, x: pixel(d, c, y + oy - pad, x + ox - pad, h, w)))
 
 
 def _bilinear(data, c, h, w, sy, sx):
@@ -68,31 +80,31 @@ def _bilinear(data, c, h, w, sy, sx):
 
 def resize_bilinear(data: Column, c_n, h, w, out_h: int, out_w: int) -> Column:
     """Bilinear resampling with half-pixel centres, source coordinates clamped to the image."""
-    def value(c, y, x):
+    def value(d, c, y, x):
         sy = F.least(F.greatest((y + F.lit(0.5)) * h / F.lit(out_h) - F.lit(0.5), _zero()), (h - 1).cast("double"))
         sx = F.least(F.greatest((x + F.lit(0.5)) * w / F.lit(out_w) - F.lit(0.5), _zero()), (w - 1).cast("double"))
-        return _bilinear(data, c, h, w, sy, sx)
-    return over_output(c_n, F.lit(out_h), F.lit(out_w), value)
+        return _bilinear(d, c, h, w, sy, sx)
+    return let(data, lambda d: over_output(c_n, F.lit(out_h), F.lit(out_w), lambda c, y, x: value(d, c, y, x)))
 
 
 def crop_resize_bilinear(data: Column, c_n, h, w, top, left, ch, cw, out_h: int, out_w: int) -> Column:
     """Bilinear resize of the box (top, left, ch, cw) to ``out_h`` x ``out_w``."""
-    def value(c, y, x):
+    def value(d, c, y, x):
         sy = top + F.least(F.greatest((y + F.lit(0.5)) * ch / F.lit(out_h) - F.lit(0.5), _zero()), (ch - 1).cast("double"))
         sx = left + F.least(F.greatest((x + F.lit(0.5)) * cw / F.lit(out_w) - F.lit(0.5), _zero()), (cw - 1).cast("double"))
-        return _bilinear(data, c, h, w, sy, sx)
-    return over_output(c_n, F.lit(out_h), F.lit(out_w), value)
+        return _bilinear(d, c, h, w, sy, sx)
+    return let(data, lambda d: over_output(c_n, F.lit(out_h), F.lit(out_w), lambda c, y, x: value(d, c, y, x)))
 
 
 def pool2(data: Column, c_n, h, w, how: str) -> Column:
     """Non-overlapping 2x2 max or mean pooling; a trailing odd row or column is dropped."""
     ho, wo = F.floor(h / 2).cast("int"), F.floor(w / 2).cast("int")
 
-    def value(c, y, x):
+    def value(d, c, y, x):
         base = c * h * w
-        v = [F.get(data, base + (2 * y + dy) * w + 2 * x + dx) for dy in (0, 1) for dx in (0, 1)]
+        v = [F.get(d, base + (2 * y + dy) * w + 2 * x + dx) for dy in (0, 1) for dx in (0, 1)]
         return F.greatest(*v) if how == "max" else (v[0] + v[1] + v[2] + v[3]) / F.lit(4.0)
-    return over_output(c_n, ho, wo, value)
+    return let(data, lambda d: over_output(c_n, ho, wo, lambda c, y, x: value(d, c, y, x)))
 
 
 def convolve3x3(data: Column, h, w, weights: list[list[float]]) -> Column:
@@ -103,19 +115,19 @@ def convolve3x3(data: Column, h, w, weights: list[list[float]]) -> Column:
     """
     flat = F.array(*[F.lit(float(v)) for f in weights for v in f])
 
-    def value(o, y, x):
-        terms = [F.get(flat, o * 9 + a * 3 + b) * pixel(data, F.lit(0), y + a - 1, x + b - 1, h, w)
+    def value(d, o, y, x):
+        terms = [F.get(flat, o * 9 + a * 3 + b) * pixel(d, F.lit(0), y + a - 1, x + b - 1, h, w)
                  for a in range(3) for b in range(3)]
         out = terms[0]
         for t in terms[1:]:
             out = out + t
         return out
-    return over_output(F.lit(len(weights)), h, w, value)
+    return let(data, lambda d: over_output(F.lit(len(weights)), h, w, lambda o, y, x: value(d, o, y, x)))
 
 
 def pad_to(data: Column, c_n, h, w, hb, wb) -> Column:
     """Zero-pad at the right and bottom to hb x wb."""
-    return over_output(c_n, hb, wb, lambda c, y, x: pixel(data, c, y, x, h, w))
+    return let(data, lambda d: over_output(c_n, hb, wb, lambda c, y, x: pixel(d, c, y, x, h, w)))
 
 
 def rotate_nearest(data: Column, c_n, h, w, degrees: Column) -> Column:
@@ -123,12 +135,12 @@ def rotate_nearest(data: Column, c_n, h, w, degrees: Column) -> Column:
     a = degrees * F.lit(math.pi / 180.0)
     cy, cx = (h - 1) / 2.0, (w - 1) / 2.0
 
-    def value(c, y, x):
+    def value(d, c, y, x):
         dx, dy = x - cx, y - cy
         sx = F.floor(F.cos(a) * dx + F.sin(a) * dy + cx + 0.5).cast("int")
         sy = F.floor(-F.sin(a) * dx + F.cos(a) * dy + cy + 0.5).cast("int")
-        return pixel(data, c, sy, sx, h, w)
-    return over_output(c_n, h, w, value)
+        return pixel(d, c, sy, sx, h, w)
+    return let(data, lambda d: over_output(c_n, h, w, lambda c, y, x: value(d, c, y, x)))
 
 
 def blend(a: Column, b: Column, lam: Column) -> Column:
@@ -138,12 +150,14 @@ def blend(a: Column, b: Column, lam: Column) -> Column:
 
 def paste_box(own: Column, other: Column, w, x0, x1, y0, y1, hw) -> Column:
     """Take ``other``'s pixels inside the half-open box, ``own`` elsewhere."""
-    def pick(v, i):
-        r = i % hw
-        y, x = F.floor(r / w), r % w
-        inside = (x >= x0) & (x < x1) & (y >= y0) & (y < y1)
-        return F.when(inside, F.get(other, i)).otherwise(v)
-    return F.transform(own, pick)
+    def pasted(o):
+        def pick(v, i):
+            r = i % hw
+            y, x = F.floor(r / w), r % w
+            inside = (x >= x0) & (x < x1) & (y >= y0) & (y < y1)
+            return F.when(inside, F.get(o, i)).otherwise(v)
+        return F.transform(own, pick)
+    return let(other, pasted)
 
 
 def clamp01(data: Column) -> Column:
@@ -161,13 +175,17 @@ def color_jitter(df: DataFrame, data: str, hw: Column, brightness: Column, contr
 
     Brightness blends with black, contrast with the image's mean grey level and
     saturation with each pixel's grey level (0.299 R + 0.587 G + 0.114 B).
-    Intermediate arrays are bound to columns so each is computed once per row.
+    Every intermediate array and the mean are bound with ``let``, so each is
+    computed once per image.
     """
-    d = df.withColumn("_b", clamp01(F.transform(F.col(data), lambda x: x * brightness)))
-    d = d.withColumn("_mg", F.aggregate(_grey(F.col("_b"), hw), _zero(), lambda acc, v: acc + v) / hw)
-    d = d.withColumn("_c", clamp01(F.transform(F.col("_b"), lambda x: contrast * x
-                                               + (F.lit(1.0) - contrast) * F.col("_mg"))))
-    d = d.withColumn("_g", _grey(F.col("_c"), hw))
-    d = d.withColumn(data, clamp01(F.transform(F.col("_c"), lambda x, i: saturation * x
-                                               + (F.lit(1.0) - saturation) * F.get(F.col("_g"), i % hw))))
-    return d.drop("_b", "_mg", "_c", "_g")
+    def saturate(c):
+        return let(_grey(c, hw), lambda g: clamp01(F.transform(
+            c, lambda x, i: saturation * x + (F.lit(1.0) - saturation) * F.get(g, i % hw))))
+
+    def contrasted(b):
+        mean_grey = F.aggregate(_grey(b, hw), _zero(), lambda acc, v: acc + v) / hw
+        return let(mean_grey, lambda m: let(clamp01(F.transform(
+            b, lambda x: contrast * x + (F.lit(1.0) - contrast) * m)), saturate))
+
+    bright = clamp01(F.transform(F.col(data), lambda x: x * brightness))
+    return df.withColumn(data, let(bright, contrasted))
