@@ -30,6 +30,16 @@ def let(value: Column, fn) -> Column:
     return F.get(F.transform(F.array(value), fn), 0)
 
 
+def let_many(values: list, fn) -> Column:
+    """``fn(*vs)`` with each of ``values`` evaluated once per row (types kept).
+
+    Per-image parameters such as keyed random draws are hashes; bound once they
+    are not recomputed for every pixel.
+    """
+    packed = F.struct(*[v.alias(f"p{i}") for i, v in enumerate(values)])
+    return let(packed, lambda s: fn(*[s.getField(f"p{i}") for i in range(len(values))]))
+
+
 def _inside(y, x, h, w) -> Column:
     return (y >= 0) & (y < h) & (x >= 0) & (x < w)
 
@@ -58,8 +68,10 @@ def hflip(data: Column, w: Column) -> Column:
 
 def pad_crop(data: Column, c_n, h, w, oy, ox, pad: int, out_h: int, out_w: int) -> Column:
     """Zero-pad by ``pad`` on each side and take the window at (oy, ox)."""
-    return let(data, lambda d: over_output(c_n, F.lit(out_h), F.lit(out_w),
-                                           lambda c, y, x: pixel(d, c, y + oy - pad, x + ox - pad, h, w)))
+    def crop(d, oy_, ox_):
+        return over_output(c_n, F.lit(out_h), F.lit(out_w),
+                           lambda c, y, x: pixel(d, c, y + oy_ - pad, x + ox_ - pad, h, w))
+    return let_many([data, oy, ox], crop)
 
 
 def _bilinear(data, c, h, w, sy, sx):
@@ -89,11 +101,15 @@ def resize_bilinear(data: Column, c_n, h, w, out_h: int, out_w: int) -> Column:
 
 def crop_resize_bilinear(data: Column, c_n, h, w, top, left, ch, cw, out_h: int, out_w: int) -> Column:
     """Bilinear resize of the box (top, left, ch, cw) to ``out_h`` x ``out_w``."""
-    def value(d, c, y, x):
-        sy = top + F.least(F.greatest((y + F.lit(0.5)) * ch / F.lit(out_h) - F.lit(0.5), _zero()), (ch - 1).cast("double"))
-        sx = left + F.least(F.greatest((x + F.lit(0.5)) * cw / F.lit(out_w) - F.lit(0.5), _zero()), (cw - 1).cast("double"))
-        return _bilinear(d, c, h, w, sy, sx)
-    return let(data, lambda d: over_output(c_n, F.lit(out_h), F.lit(out_w), lambda c, y, x: value(d, c, y, x)))
+    def resized(d, top_, left_, ch_, cw_):
+        def value(c, y, x):
+            sy = top_ + F.least(F.greatest((y + F.lit(0.5)) * ch_ / F.lit(out_h) - F.lit(0.5), _zero()),
+                                (ch_ - 1).cast("double"))
+            sx = left_ + F.least(F.greatest((x + F.lit(0.5)) * cw_ / F.lit(out_w) - F.lit(0.5), _zero()),
+                                 (cw_ - 1).cast("double"))
+            return _bilinear(d, c, h, w, sy, sx)
+        return over_output(c_n, F.lit(out_h), F.lit(out_w), value)
+    return let_many([data, top, left, ch, cw], resized)
 
 
 def pool2(data: Column, c_n, h, w, how: str) -> Column:
@@ -135,29 +151,31 @@ def rotate_nearest(data: Column, c_n, h, w, degrees: Column) -> Column:
     a = degrees * F.lit(math.pi / 180.0)
     cy, cx = (h - 1) / 2.0, (w - 1) / 2.0
 
-    def value(d, c, y, x):
-        dx, dy = x - cx, y - cy
-        sx = F.floor(F.cos(a) * dx + F.sin(a) * dy + cx + 0.5).cast("int")
-        sy = F.floor(-F.sin(a) * dx + F.cos(a) * dy + cy + 0.5).cast("int")
-        return pixel(d, c, sy, sx, h, w)
-    return let(data, lambda d: over_output(c_n, h, w, lambda c, y, x: value(d, c, y, x)))
+    def rotated(d, cos_a, sin_a):
+        def value(c, y, x):
+            dx, dy = x - cx, y - cy
+            sx = F.floor(cos_a * dx + sin_a * dy + cx + 0.5).cast("int")
+            sy = F.floor(-sin_a * dx + cos_a * dy + cy + 0.5).cast("int")
+            return pixel(d, c, sy, sx, h, w)
+        return over_output(c_n, h, w, value)
+    return let_many([data, F.cos(a), F.sin(a)], rotated)
 
 
 def blend(a: Column, b: Column, lam: Column) -> Column:
     """lam * a + (1 - lam) * b element-wise."""
-    return F.zip_with(a, b, lambda x, y: lam * x + (F.lit(1.0) - lam) * y)
+    return let(lam, lambda m: F.zip_with(a, b, lambda x, y: m * x + (F.lit(1.0) - m) * y))
 
 
 def paste_box(own: Column, other: Column, w, x0, x1, y0, y1, hw) -> Column:
     """Take ``other``'s pixels inside the half-open box, ``own`` elsewhere."""
-    def pasted(o):
+    def pasted(o, x0_, x1_, y0_, y1_):
         def pick(v, i):
             r = i % hw
             y, x = F.floor(r / w), r % w
-            inside = (x >= x0) & (x < x1) & (y >= y0) & (y < y1)
+            inside = (x >= x0_) & (x < x1_) & (y >= y0_) & (y < y1_)
             return F.when(inside, F.get(o, i)).otherwise(v)
         return F.transform(own, pick)
-    return let(other, pasted)
+    return let_many([other, x0, x1, y0, y1], pasted)
 
 
 def clamp01(data: Column) -> Column:
@@ -178,14 +196,15 @@ def color_jitter(df: DataFrame, data: str, hw: Column, brightness: Column, contr
     Every intermediate array and the mean are bound with ``let``, so each is
     computed once per image.
     """
-    def saturate(c):
-        return let(_grey(c, hw), lambda g: clamp01(F.transform(
-            c, lambda x, i: saturation * x + (F.lit(1.0) - saturation) * F.get(g, i % hw))))
-
-    def contrasted(b):
-        mean_grey = F.aggregate(_grey(b, hw), _zero(), lambda acc, v: acc + v) / hw
-        return let(mean_grey, lambda m: let(clamp01(F.transform(
-            b, lambda x: contrast * x + (F.lit(1.0) - contrast) * m)), saturate))
-
-    bright = clamp01(F.transform(F.col(data), lambda x: x * brightness))
-    return df.withColumn(data, let(bright, contrasted))
+    def jitter(img, br, con, sat):
+        def saturate(c):
+            return let(_grey(c, hw), lambda g: clamp01(F.transform(
+                c, lambda x, i: sat * x + (F.lit(1.0) - sat) * F.get(g, i % hw))))
+
+        def contrasted(b):
+            mean_grey = F.aggregate(_grey(b, hw), _zero(), lambda acc, v: acc + v) / hw
+            return let(mean_grey, lambda m: let(clamp01(F.transform(
+                b, lambda x: con * x + (F.lit(1.0) - con) * m)), saturate))
+
+        return let(clamp01(F.transform(img, lambda x: x * br)), contrasted)
+    return df.withColumn(data, let_many([F.col(data), brightness, contrast, saturation], jitter))
