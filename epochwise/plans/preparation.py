@@ -10,6 +10,7 @@ from epochwise.functions.keyed import u
 from epochwise.functions.sqltext import duck_u
 from epochwise.functions.text import strip_ws
 from epochwise.operators import features as fx
+from epochwise.operators.joins import join_small
 from epochwise.operators.sampling import stratified_split
 from epochwise.plans._io import write_parquet
 from epochwise.sources.contacts import (NUMERIC_COLUMNS, TEXT_COLUMNS, distinct_contacts,
@@ -294,7 +295,7 @@ def specimen_rows(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFr
     # Label ids follow code-point order of the few distinct class names.
     labels = keys.withColumn("label", (F.row_number().over(
         Window.orderBy("species_key")) - 1).cast("int"))
-    rows = (d.join(F.broadcast(labels), "species_key")
+    rows = (join_small(d, labels, "species_key")
             .select("specimen_id", fx.assemble(SPECIMEN_FEATURES).alias("features"), "label", "species_key"))
     return rows, labels
 

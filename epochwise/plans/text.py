@@ -14,6 +14,7 @@ from epochwise.functions.keyed import exact_rank, u, with_quantile_bucket
 from epochwise.functions.sqltext import duck_u
 from epochwise.functions.text import TOKEN_PATTERN, tokenize
 from epochwise.operators import text as tx
+from epochwise.operators.joins import join_small
 from epochwise.operators.sampling import assign_batches
 from epochwise.plans._io import write_parquet
 from epochwise.plans.imaging import decoded
@@ -114,8 +115,7 @@ def multimodal_batches(spark: SparkSession, base_dir: str, dataset: str = "fashi
     imgs = decoded(spark, base_dir).filter(F.col("dataset") == dataset)
     names = read_table(spark, base_dir, "label_names").filter(F.col("dataset") == dataset).select(
         "label", "review").dropDuplicates(["label"])
-    # label_names holds one row per (dataset, label): a few dozen rows.
-    j = imgs.join(F.broadcast(names), "label", "left")
+    j = join_small(imgs, names, "label", "left")
     j = j.withColumn("review", F.when(F.col("review").isNull(), F.raise_error(
         F.concat(F.lit("no review for label "), F.col("label").cast("string")))).otherwise(F.col("review")))
     toks = names.select("label", F.posexplode(tokenize(F.col("review"))).alias("pos", "token"))
@@ -124,7 +124,7 @@ def multimodal_batches(spark: SparkSession, base_dir: str, dataset: str = "fashi
     # The review vocabulary comes from the small label dictionary.
     vocab = v.select("token", F.row_number().over(w).cast("bigint").alias("id"))
     enc = tx.encode(toks, vocab, ["label"], 0)
-    rows = j.join(F.broadcast(enc), "label", "left").withColumn(
+    rows = join_small(j, enc, "label", "left").withColumn(
         "ids", F.coalesce(F.col("ids"), F.array().cast("array<bigint>")))
     rows = with_quantile_bucket(rows, "image_id", "_qb")
     r = exact_rank(rows, ["image_id"], F.col("_qb"), out="_r").drop("_qb")
