@@ -50,11 +50,15 @@ def pixel(data: Column, c, y, x, h, w) -> Column:
 
 
 def over_output(c_n, h_out, w_out, fn) -> Column:
-    """Array of ``fn(c, y, x)`` over a channel-first output of the given shape."""
-    hw = h_out * w_out
-    return F.transform(F.sequence(F.lit(0), c_n * hw - 1),
-                       lambda i: fn(F.floor(i / hw).cast("int"), F.floor((i % hw) / w_out).cast("int"),
-                                    (i % w_out).cast("int")))
+    """Array of ``fn(c, y, x)`` over a channel-first output of the given shape.
+
+    Built as nested transforms over channels, rows and columns, so c, y and x
+    are plain lambda variables rather than index arithmetic per element.
+    """
+    def channel(c):
+        return F.transform(F.sequence(F.lit(0), h_out - 1),
+                           lambda y: F.transform(F.sequence(F.lit(0), w_out - 1), lambda x: fn(c, y, x)))
+    return F.flatten(F.flatten(F.transform(F.sequence(F.lit(0), c_n - 1), channel)))
 
 
 def normalize(data: Column, mean: float = 0.5, std: float = 0.5) -> Column:
@@ -74,42 +78,49 @@ def pad_crop(data: Column, c_n, h, w, oy, ox, pad: int, out_h: int, out_w: int)
     return let_many([data, oy, ox], crop)
 
 
-def _bilinear(data, c, h, w, sy, sx):
-    y0 = F.floor(sy).cast("int")
-    x0 = F.floor(sx).cast("int")
-    y1 = F.least(y0 + 1, h - 1)
-    x1 = F.least(x0 + 1, w - 1)
-    fy = sy - y0
-    fx = sx - x0
-    base = c * h * w
+def _axis(n_out, src_of, limit):
+    """Per-output-index floor, next index (clamped to ``limit``) and fraction along one axis."""
+    coords = F.transform(F.sequence(F.lit(0), n_out - 1), src_of)
+    lo = F.transform(coords, lambda v: F.floor(v).cast("int"))
+    return [lo, F.transform(lo, lambda v: F.least(v + 1, limit)), F.transform(coords, lambda v: v - F.floor(v))]
+
 
-    def p(yy, xx):
-        return F.get(data, base + yy * w + xx)
+def _bilinear(data, c_n, h, w, out_h: int, out_w: int, sy_of, sx_of) -> Column:
+    """Bilinear samples at source rows ``sy_of(y)`` and columns ``sx_of(x)``.
 
-    return ((F.lit(1.0) - fy) * ((F.lit(1.0) - fx) * p(y0, x0) + fx * p(y0, x1))
-            + fy * ((F.lit(1.0) - fx) * p(y1, x0) + fx * p(y1, x1)))
+    The coordinates are separable, so their floors, neighbours and fractions
+    are computed once per image and output row or column, not per pixel.
+    """
+    def sample(d, y0s, y1s, fys, x0s, x1s, fxs):
+        def value(c, y, x):
+            base = c * h * w
+            y0, y1, fy = F.get(y0s, y), F.get(y1s, y), F.get(fys, y)
+            x0, x1, fx = F.get(x0s, x), F.get(x1s, x), F.get(fxs, x)
+
+            def p(yy, xx):
+                return F.get(d, base + yy * w + xx)
+
+            return ((F.lit(1.0) - fy) * ((F.lit(1.0) - fx) * p(y0, x0) + fx * p(y0, x1))
+                    + fy * ((F.lit(1.0) - fx) * p(y1, x0) + fx * p(y1, x1)))
+        return over_output(c_n, F.lit(out_h), F.lit(out_w), value)
+    return let_many([data] + _axis(F.lit(out_h), sy_of, h - 1) + _axis(F.lit(out_w), sx_of, w - 1), sample)
 
 
 def resize_bilinear(data: Column, c_n, h, w, out_h: int, out_w: int) -> Column:
     """Bilinear resampling with half-pixel centres, source coordinates clamped to the image."""
-    def value(d, c, y, x):
-        sy = F.least(F.greatest((y + F.lit(0.5)) * h / F.lit(out_h) - F.lit(0.5), _zero()), (h - 1).cast("double"))
-        sx = F.least(F.greatest((x + F.lit(0.5)) * w / F.lit(out_w) - F.lit(0.5), _zero()), (w - 1).cast("double"))
-        return _bilinear(d, c, h, w, sy, sx)
-    return let(data, lambda d: over_output(c_n, F.lit(out_h), F.lit(out_w), lambda c, y, x: value(d, c, y, x)))
+    def src(n_in, n_out):
+        return lambda i: F.least(F.greatest((i + F.lit(0.5)) * n_in / F.lit(n_out) - F.lit(0.5), _zero()),
+                                 (n_in - 1).cast("double"))
+    return _bilinear(data, c_n, h, w, out_h, out_w, src(h, out_h), src(w, out_w))
 
 
 def crop_resize_bilinear(data: Column, c_n, h, w, top, left, ch, cw, out_h: int, out_w: int) -> Column:
     """Bilinear resize of the box (top, left, ch, cw) to ``out_h`` x ``out_w``."""
-    def resized(d, top_, left_, ch_, cw_):
-        def value(c, y, x):
-            sy = top_ + F.least(F.greatest((y + F.lit(0.5)) * ch_ / F.lit(out_h) - F.lit(0.5), _zero()),
-                                (ch_ - 1).cast("double"))
-            sx = left_ + F.least(F.greatest((x + F.lit(0.5)) * cw_ / F.lit(out_w) - F.lit(0.5), _zero()),
-                                 (cw_ - 1).cast("double"))
-            return _bilinear(d, c, h, w, sy, sx)
-        return over_output(c_n, F.lit(out_h), F.lit(out_w), value)
-    return let_many([data, top, left, ch, cw], resized)
+    def box(start, n_in, n_out):
+        return lambda i: start + F.least(F.greatest((i + F.lit(0.5)) * n_in / F.lit(n_out) - F.lit(0.5), _zero()),
+                                         (n_in - 1).cast("double"))
+    return let_many([top, left, ch, cw], lambda t, lft, chh, cww: _bilinear(
+        data, c_n, h, w, out_h, out_w, box(t, chh, out_h), box(lft, cww, out_w)))
 
 
 def pool2(data: Column, c_n, h, w, how: str) -> Column:
@@ -127,18 +138,23 @@ def convolve3x3(data: Column, h, w, weights: list[list[float]]) -> Column:
     """Same-size, zero-padded 3x3 cross-correlation of a one-channel image with a filter bank.
 
     ``weights[o]`` lists the 9 weights of filter o row by row; the output has one
-    channel per filter.
+    channel per filter.  The image is zero-padded once; each filter is then a
+    sum of shifted gathers with its weights as literals (zero weights skipped).
     """
-    flat = F.array(*[F.lit(float(v)) for f in weights for v in f])
-
-    def value(d, o, y, x):
-        terms = [F.get(flat, o * 9 + a * 3 + b) * pixel(d, F.lit(0), y + a - 1, x + b - 1, h, w)
-                 for a in range(3) for b in range(3)]
-        out = terms[0]
-        for t in terms[1:]:
-            out = out + t
-        return out
-    return let(data, lambda d: over_output(F.lit(len(weights)), h, w, lambda o, y, x: value(d, o, y, x)))
+    wp = w + 2
+
+    def bank(padded):
+        def channel(f):
+            def value(y, x):
+                terms = [F.lit(float(f[a * 3 + b])) * F.get(padded, (y + a) * wp + x + b)
+                         for a in range(3) for b in range(3) if f[a * 3 + b] != 0]
+                out = _zero()
+                for t in terms:
+                    out = out + t
+                return out
+            return _grid(h, w, value)
+        return F.concat(*[channel(f) for f in weights])
+    return let(data, lambda d: let(_grid(h + 2, w + 2, lambda y, x: pixel(d, F.lit(0), y - 1, x - 1, h, w)), bank))
 
 
 def pad_to(data: Column, c_n, h, w, hb, wb) -> Column:
@@ -146,18 +162,29 @@ def pad_to(data: Column, c_n, h, w, hb, wb) -> Column:
     return let(data, lambda d: over_output(c_n, hb, wb, lambda c, y, x: pixel(d, c, y, x, h, w)))
 
 
+def _grid(h, w, fn) -> Column:
+    """Row-major array of ``fn(y, x)`` over an h x w grid."""
+    return F.flatten(F.transform(F.sequence(F.lit(0), h - 1),
+                                 lambda y: F.transform(F.sequence(F.lit(0), w - 1), lambda x: fn(y, x))))
+
+
 def rotate_nearest(data: Column, c_n, h, w, degrees: Column) -> Column:
-    """Rotate about the centre by ``degrees``, nearest source pixel, zero fill."""
+    """Rotate about the centre by ``degrees``, nearest source pixel, zero fill.
+
+    The source position of every output pixel is computed once per image (not
+    per channel) as a flat index, -1 where it falls outside; the channels are
+    then plain gathers.
+    """
     a = degrees * F.lit(math.pi / 180.0)
     cy, cx = (h - 1) / 2.0, (w - 1) / 2.0
 
     def rotated(d, cos_a, sin_a):
-        def value(c, y, x):
-            dx, dy = x - cx, y - cy
-            sx = F.floor(cos_a * dx + sin_a * dy + cx + 0.5).cast("int")
-            sy = F.floor(-sin_a * dx + cos_a * dy + cy + 0.5).cast("int")
-            return pixel(d, c, sy, sx, h, w)
-        return over_output(c_n, h, w, value)
+        sxs = _grid(h, w, lambda y, x: F.floor(cos_a * (x - cx) + sin_a * (y - cy) + cx + 0.5).cast("int"))
+        sys_ = _grid(h, w, lambda y, x: F.floor(-sin_a * (x - cx) + cos_a * (y - cy) + cy + 0.5).cast("int"))
+        src = F.zip_with(sys_, sxs, lambda sy, sx: F.when(_inside(sy, sx, h, w), sy * w + sx).otherwise(F.lit(-1)))
+        return let(src, lambda si: F.flatten(F.transform(
+            F.sequence(F.lit(0), c_n - 1),
+            lambda c: F.transform(si, lambda k: F.when(k >= 0, F.get(d, c * h * w + k)).otherwise(_zero())))))
     return let_many([data, F.cos(a), F.sin(a)], rotated)
 
 

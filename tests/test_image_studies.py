@@ -85,3 +85,27 @@ def test_augmentation_comparison_shares_data(spark, sf_mid):
     assert sorted(r["variant"] for r in rows) == sorted(imd.AUGMENTATIONS)
     assert len({r["n_train"] for r in rows}) == 1 and len({r["n_test"] for r in rows}) == 1
     assert all(0.0 <= r["test_accuracy"] <= 1.0 for r in rows)
+
+
+def _rotate_numpy(x, c, h, w, degrees):
+    img = np.asarray(x, dtype=float).reshape(c, h, w)
+    a = math.radians(degrees)
+    cy, cx = (h - 1) / 2.0, (w - 1) / 2.0
+    out = np.zeros_like(img)
+    for y in range(h):
+        for xx in range(w):
+            sx = math.floor(math.cos(a) * (xx - cx) + math.sin(a) * (y - cy) + cx + 0.5)
+            sy = math.floor(-math.sin(a) * (xx - cx) + math.cos(a) * (y - cy) + cy + 0.5)
+            if 0 <= sy < h and 0 <= sx < w:
+                out[:, y, xx] = img[:, sy, sx]
+    return out.ravel()
+
+
+def test_rotate_matches_numpy(spark, sf_mid):
+    src = {r["image_id"]: r for r in ig.decoded(spark, sf_mid).filter(F.col("dataset") != "shapes").collect()}
+    got = ig.image_rotate(spark, sf_mid).filter(F.col("image_id").isin(list(src))).collect()
+    assert got and any(abs(r["angle"]) > 1 for r in got)
+    for r in got:
+        s = src[r["image_id"]]
+        assert np.array_equal(r["data"], _rotate_numpy(s["data"], s["channels"], s["height"], s["width"],
+                                                       r["angle"]))
