@@ -27,7 +27,10 @@ def clean_predictions(raw: DataFrame, columns: list[str]) -> DataFrame:
     d = (raw.select(*KEY, *keep)
          .filter(F.col("label").isNotNull() & F.col("logits").isNotNull())
          .filter(~F.exists("logits", lambda x: F.isnan(x))))
-    d = d.groupBy(*KEY).agg(*[F.any_value(c).alias(c) for c in keep])
+    # Copies agree on every column, so grouping by ``split`` as well keeps one
+    # row per key and lets a later filter on the split reach the scan.
+    group = KEY + [c for c in keep if c == "split"]
+    d = d.groupBy(*group).agg(*[F.any_value(c).alias(c) for c in keep if c not in group])
     return d.withColumn("z", ax.as_doubles(F.col("logits"))).withColumn("width", F.size("logits"))
 
 
