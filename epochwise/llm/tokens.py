@@ -21,6 +21,13 @@ def default_ranks_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def split_words(texts):
+    """Cut each text before every space and around every line break (Arrow arrays)."""
+    import pyarrow.compute as pc
+    marked = pc.replace_substring(pc.replace_substring(texts, " ", "\0 "), "\n", "\0\n\0")
+    return pc.split_pattern(marked, "\0")
+
+
 class BatchEncoder:
     """Encodes Arrow string arrays to 32-bit ids."""
 
@@ -38,8 +45,7 @@ class BatchEncoder:
         """The ids of each text; null counts as empty."""
         import pyarrow.compute as pc
         texts = pc.fill_null(texts, "")
-        marked = pc.replace_substring(pc.replace_substring(texts, " ", "\0 "), "\n", "\0\n\0")
-        words = pc.split_pattern(marked, "\0")
+        words = split_words(texts)
         coded = words.flatten().dictionary_encode()
         distinct, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
 
