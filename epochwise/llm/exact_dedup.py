@@ -117,6 +117,21 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256")
 
 
+def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows that stay, with all their columns; rows that repeat an id and its text become one."""
+    rows = exact_duplicates(docs, id_col, text_col)
+    ids = written(rows.groupBy(F.col(id_col).alias("known")).agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+                  .filter("not kept or n > 1"), "dropped-ids")
+
+    def of(how: str, which: str) -> DataFrame:
+        some = ids.filter(which)
+        return docs.join(some, docs[id_col].eqNullSafe(some["known"]), how)
+
+    if ids.filter("kept").isEmpty():
+        return of("left_anti", "not kept")
+    return of("left_anti", "true").unionAll(of("left_semi", "kept").dropDuplicates([id_col, text_col]))
+
+
 def exact_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the copy that stays for it, compared without white space."""
     return exact_duplicates(read_table(spark, base_dir, "documents"))

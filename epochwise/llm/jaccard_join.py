@@ -184,6 +184,14 @@ def link_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, least_perc
                     F.coalesce("component_id", "id").alias("component_id")))
 
 
+def keep_one_of_similar(docs: DataFrame, shingle_words: int, least_percent: int, id_col: str = "doc_id",
+                        text_col: str = "text") -> DataFrame:
+    """The rows with the smallest id of each group of similar documents, with all their columns."""
+    gone = (link_similar(docs, shingle_words, least_percent, id_col, text_col)
+            .filter(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("gone")).distinct())
+    return docs.join(gone, docs[id_col] == gone["gone"], "left_anti")
+
+
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their four-word shingles."""
     return link_similar(read_table(spark, base_dir, "documents"))
