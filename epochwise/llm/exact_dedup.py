@@ -111,7 +111,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     named = written(name_texts(docs, id_col, text_col, block_bytes), "identities")
     best = F.struct(-F.col("n_points"), F.col(id_col), F.col("row"))
-    groups = named.groupBy("identity").agg(F.min(best).alias("best"), F.count(F.lit(1)).alias("group_size"))
+    # As a table of its own, the groups leave Spark free to split a group with many rows in the join.
+    groups = written(named.groupBy("identity").agg(F.min(best).alias("best"), F.count(F.lit(1)).alias("group_size")),
+                     "identity-groups")
     return named.join(groups, "identity").select(
         id_col, F.col(f"best.{id_col}").alias("keep_id"), "group_size",
         (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256")
