@@ -8,7 +8,9 @@ unsuitable sizes go, and the members of the others are compared exactly.
 The result says which documents hang together, so the join needs no comparison between
 documents known to be connected.  It first compares every group with one group per shared
 shingle, merges what is linked, and repeats this with other groups while it helps.  Then
-it compares all remaining pairs that share a prefix shingle and are not connected yet.
+it compares all remaining pairs that share enough of their prefixes and are not connected
+yet.  Similar sets share more than one prefix shingle unless their sizes are far apart,
+so few pairs ever need their texts again.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epochwise.llm.graph import components
-from epochwise.llm.shingles import shingle_sets
+from epochwise.llm.shingles import shingle_sets, slices
 from epochwise.llm.storage import written
 from epochwise.sources.tables import read_table
 
@@ -26,7 +28,7 @@ SHINGLE_WORDS = 4
 LEAST_PERCENT = 85
 #: Shingles kept as "frequent"; only the order depends on them, never the result.
 FREQUENT_SHINGLES = 1 << 18
-BROADCAST_IDS = 1_000_000
+BROADCAST_NUMBERS = 4_000_000
 
 
 def prefix(shingles: np.ndarray, frequent: np.ndarray, least_percent: int) -> np.ndarray:
@@ -38,12 +40,27 @@ def prefix(shingles: np.ndarray, frequent: np.ndarray, least_percent: int) -> np
     return np.concatenate([shingles[~late], shingles[late]])[:size]
 
 
+def least_shared(n: str, m: str, percent: int) -> str:
+    """SQL for how many prefix shingles two similar sets of ``n`` and ``m`` share at least.
+
+    Beyond the prefixes at most ceil(percent * n / 100) - 1 shingles can agree.
+    """
+    return (f"(ceil({percent} * ({n} + {m}) / {100 + percent}.0) "
+            f"- ceil({percent} * greatest({n}, {m}) / 100.0) + 1)")
+
+
+def _bounded(numbers: DataFrame) -> DataFrame:
+    """A written column of numbers, marked for broadcast if it is small enough."""
+    return F.broadcast(numbers) if numbers.count() <= BROADCAST_NUMBERS else numbers
+
+
 def _repeated_shingles(size: int):
     """Shingles found in several different texts of a batch, with the number of pairs they make."""
     def run(batches):
         import pyarrow as pa
         for batch in batches:
-            sets = {shingles.tobytes(): shingles for shingles in shingle_sets(batch["text"], size)}
+            sets = {shingles.tobytes(): shingles for part in slices(batch)
+                    for shingles in shingle_sets(part["text"], size)}
             shingles, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets.values()]), return_counts=True)
             several = counts > 1
             yield pa.RecordBatch.from_arrays([pa.array(shingles[several].view(np.int64)),
@@ -67,7 +84,7 @@ def _describe(size: int, least_percent: int, frequent):
     def run(batches):
         import pyarrow as pa
         from xxhash import xxh3_128_digest
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             sets = shingle_sets(batch["text"], size)
             prefixes = [prefix(shingles, frequent.value, least_percent) for shingles in sets]
             offsets = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])])
@@ -84,7 +101,7 @@ def _describe(size: int, least_percent: int, frequent):
 def _sets(size: int):
     def run(batches):
         import pyarrow as pa
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array([s.tobytes() for s in shingle_sets(batch["text"], size)], pa.binary())],
                 names=["id", "shingles"])
@@ -127,53 +144,60 @@ def link_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, least_perc
         F.min("id").alias("v"), F.first("n").alias("n"), F.first("key").alias("key")), "vertices")
     groups = filled.groupBy("n", "key").agg(F.min("id").alias("g"), F.first("prefix").alias("prefix"))
     posted = groups.select("g", "n", F.explode("prefix").alias("shingle"))
-    shared = posted.groupBy("shingle").agg(F.min("g").alias("low"), F.max("g").alias("high")).filter("low != high")
-    postings = written(posted.join(shared.select("shingle"), "shingle"), "postings")
+    shared = written(posted.groupBy("shingle").count().filter("count > 1").select("shingle"), "shared-shingles")
+    postings = written(posted.join(_bounded(shared), "shingle"), "postings")
     members = written(vertices.join(vertices.groupBy("n", "key").agg(F.min("v").alias("g"), F.count("*").alias("k")),
                                     ["n", "key"]).select("v", "g", "n", "k"), "members")
-    wanted = written(members.join(postings.select("g").distinct(), "g", "left_semi").select("v")
-                     .unionAll(members.filter("k > 1").select("v")).distinct(), "compared")
-    few = wanted.count() <= BROADCAST_IDS
-    sets = written(texts.join(F.broadcast(wanted) if few else wanted, F.col("id") == F.col("v"), "left_semi")
-                   .mapInArrow(_sets(shingle_words), f"id {id_type}, shingles binary").dropDuplicates(["id"]), "sets")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
-                .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
-                .select("a", "b", "left", "right").mapInArrow(_similar(least_percent), f"a {id_type}, b {id_type}"))
+        """The pairs (a, b) that are similar, by the whole sets of both."""
+        pairs = written(pairs, "pairs")
+        wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("v")).distinct(), "compared")
+        sets = written(texts.join(_bounded(wanted), F.col("id") == F.col("v"), "left_semi")
+                       .mapInArrow(_sets(shingle_words), f"id {id_type}, shingles binary"), "sets")
+        return written(pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
+                       .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
+                       .select("a", "b", "left", "right")
+                       .mapInArrow(_similar(least_percent), f"a {id_type}, b {id_type}"), "links")
 
     fits = f"100 * least(n, m) >= {least_percent} * greatest(n, m)"
+    enough = least_shared("n", "m", least_percent)
     # Within a group, the first vertex stands for the others.
-    links = written(verified(members.filter("v != g").select(F.col("g").alias("a"), F.col("v").alias("b"))), "links")
-    merged = components(links)
-    turn, joined = 0, True
-    while joined:
+    found = verified(members.filter("v != g").select(F.col("g").alias("a"), F.col("v").alias("b")))
+    merged = components(found)
+    turn, most, links = 0, 0, 0
+    while 10 * links >= most:
         turn += 1
         placed = written(postings.join(merged, F.col("g") == F.col("id"), "left")
                          .select("shingle", "g", "n", F.coalesce("component", "g").alias("c")), "placed")
-        heads = (placed.groupBy("shingle").agg(
+        heads = written(placed.groupBy("shingle").agg(
             F.min(F.struct(F.xxhash64("g", F.lit(turn)), "g", F.col("n").alias("m"), "c")).alias("head"),
             F.min("c").alias("low"), F.max("c").alias("high")).filter("low != high")
-            .select("shingle", F.col("head.g").alias("a"), "head.m", F.col("head.c").alias("d")))
-        found = written(verified(placed.join(heads, "shingle").filter(f"c != d and {fits}")
-                                 .select("a", F.col("g").alias("b")).distinct()), "links")
-        joined = not found.isEmpty()
-        if joined:
-            links = links.unionAll(found)
-            merged = components(merged.select(F.col("id").alias("a"), F.col("component").alias("b")).unionAll(found))
+            .select("shingle", F.col("head.g").alias("a"), "head.m", F.col("head.c").alias("d")), "heads")
+        # Another head may hide some shared shingles, so half of those needed will do here.
+        found = verified(placed.join(heads, "shingle").filter(f"c != d and {fits}")
+                         .groupBy("a", F.col("g").alias("b"), "n", "m").count().filter(f"2 * count >= {enough}")
+                         .select("a", "b"))
+        links = found.count()
+        most = max(most, links)
+        if not links:
+            break
+        merged = components(merged.select(F.col("id").alias("a"), F.col("component").alias("b")).unionAll(found))
 
     # What is left: groups that share a shingle but hang together by no link so far.
-    where = members.join(merged, F.col("v") == F.col("id"), "left").select(
-        "v", "g", F.coalesce("component", "v").alias("c"))
-    open_ = placed.join(placed.groupBy("shingle").agg(F.min("c").alias("low"), F.max("c").alias("high"))
-                        .filter("low != high").select("shingle"), "shingle")
-    group_pairs = (open_.select("shingle", F.col("g").alias("g1"), "n")
-                   .join(open_.select("shingle", F.col("g").alias("g2"), F.col("n").alias("m")), "shingle")
-                   .filter(f"g1 < g2 and {fits}").select("g1", "g2").distinct()
-                   .unionAll(members.filter("k > 1 and v = g").select(F.col("g").alias("g1"), F.col("g").alias("g2"))))
-    rest = (group_pairs.join(where.toDF("a", "g1", "c1"), "g1").join(where.toDF("b", "g2", "c2"), "g2")
-            .filter("c1 != c2 and (g1 != g2 or a < b)").select("a", "b"))
-    found = written(verified(rest), "links")
+    where = written(members.join(merged, F.col("v") == F.col("id"), "left").select(
+        "v", "g", "k", F.coalesce("component", "v").alias("c")), "where")
+    placed = placed.drop("c").join(where.groupBy("g").agg(F.min("c").alias("c"), F.max("c").alias("c_high")), "g")
+    several = placed.groupBy("shingle").agg(F.min("c").alias("low"), F.max("c_high").alias("high")).filter("low != high")
+    open_ = written(placed.join(several.select("shingle"), "shingle"), "open")
+    group_pairs = (open_.join(open_.select("shingle", F.col("g").alias("h"), F.col("n").alias("m"),
+                                           F.col("c").alias("d"), F.col("c_high").alias("d_high")), "shingle")
+                   .filter(f"g < h and {fits} and not (c = d and c = c_high and d = d_high)")
+                   .groupBy("g", "h", "n", "m").count().filter(f"count >= {enough}").select("g", "h")
+                   .unionAll(where.filter("k > 1 and v = g").select("g", F.col("g").alias("h"))))
+    found = verified(group_pairs.join(where.select(F.col("v").alias("a"), "g", F.col("c").alias("c1")), "g")
+                     .join(where.select(F.col("v").alias("b"), F.col("g").alias("h"), F.col("c").alias("c2")), "h")
+                     .filter("c1 != c2 and (g != h or a < b)").select("a", "b"))
     if not found.isEmpty():
         merged = components(merged.select(F.col("id").alias("a"), F.col("component").alias("b")).unionAll(found))
 
