@@ -19,8 +19,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epochwise.llm.batches import slices
 from epochwise.llm.graph import components
-from epochwise.llm.shingles import shingle_sets, slices
+from epochwise.llm.shingles import shingle_sets
 from epochwise.llm.storage import written
 from epochwise.sources.tables import read_table
 
@@ -55,12 +56,11 @@ def _bounded(numbers: DataFrame) -> DataFrame:
 
 
 def _repeated_shingles(size: int):
-    """Shingles found in several different texts of a batch, with the number of pairs they make."""
+    """Shingles found in several different texts of a slice, with the number of pairs they make."""
     def run(batches):
         import pyarrow as pa
-        for batch in batches:
-            sets = {shingles.tobytes(): shingles for part in slices(batch)
-                    for shingles in shingle_sets(part["text"], size)}
+        for batch in slices(batches):
+            sets = {shingles.tobytes(): shingles for shingles in shingle_sets(batch["text"], size)}
             shingles, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets.values()]), return_counts=True)
             several = counts > 1
             yield pa.RecordBatch.from_arrays([pa.array(shingles[several].view(np.int64)),
@@ -69,13 +69,13 @@ def _repeated_shingles(size: int):
 
 
 def frequent_shingles(texts: DataFrame, size: int, most: int = FREQUENT_SHINGLES) -> np.ndarray:
-    """The ``most`` shingles that make the most pairs within batches, as a sorted array.
+    """The ``most`` shingles that make the most pairs within slices, as a sorted array.
 
-    A shingle in d of the documents meets itself in one of p batches about d * d / 2p
+    A shingle in d of the documents meets itself in one of p slices about d * d / 2p
     times, so frequent ones show up at any scale while rare ones never leave their task.
     """
     rows = (texts.select("text").mapInArrow(_repeated_shingles(size), "shingle long, pairs long")
-            .groupBy("shingle").agg(F.sum("pairs").alias("pairs")).filter("pairs >= 20")
+            .groupBy("shingle").agg(F.sum("pairs").alias("pairs")).filter("pairs >= 6")
             .orderBy(F.desc("pairs"), "shingle").limit(most).select("shingle").toArrow())
     return np.sort(rows["shingle"].to_numpy().astype(np.int64).view(np.uint64))
 
@@ -84,7 +84,7 @@ def _describe(size: int, least_percent: int, frequent):
     def run(batches):
         import pyarrow as pa
         from xxhash import xxh3_128_digest
-        for batch in (part for whole in batches for part in slices(whole)):
+        for batch in slices(batches):
             sets = shingle_sets(batch["text"], size)
             prefixes = [prefix(shingles, frequent.value, least_percent) for shingles in sets]
             offsets = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])])
@@ -101,7 +101,7 @@ def _describe(size: int, least_percent: int, frequent):
 def _sets(size: int):
     def run(batches):
         import pyarrow as pa
-        for batch in (part for whole in batches for part in slices(whole)):
+        for batch in slices(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array([s.tobytes() for s in shingle_sets(batch["text"], size)], pa.binary())],
                 names=["id", "shingles"])

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epochwise.functions.keyed import exact_rank
+from epochwise.llm.batches import slices
 from epochwise.llm.storage import written
 from epochwise.llm.tokens import BatchEncoder, default_ranks_file
 from epochwise.sources.tables import read_table
@@ -47,7 +48,7 @@ def token_pieces(docs: DataFrame, ranks_file: str | None = None, capacity: int =
     def pieces(batches):
         import pyarrow as pa
         encoder = BatchEncoder(ranks_file)
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc, ids in zip(batch["id"].to_pylist(), encoder.encode_batch(batch["text"])):
                 data = ids.tobytes() + END_ID.to_bytes(4, "little")

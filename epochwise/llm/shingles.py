@@ -8,11 +8,6 @@ import numpy as np
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 
 
-def slices(batch, rows: int = 2_000):
-    """Cut an Arrow batch into smaller ones, which bounds the memory of work on them."""
-    return (batch.slice(first, rows) for first in range(0, batch.num_rows, rows))
-
-
 def shingle_sets(texts, size: int) -> list[np.ndarray]:
     """Distinct shingles of ``size`` words of each text (Arrow strings).
 

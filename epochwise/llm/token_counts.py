@@ -18,6 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epochwise.llm.batches import slices
 from epochwise.llm.tokens import split_words
 from epochwise.sources.tables import read_table
 
@@ -92,7 +93,7 @@ def count_tokens(docs: DataFrame, model_file: str | None = None, id_col: str = "
         import pyarrow as pa
         import pyarrow.compute as pc
         counter = UnigramCounter(read_vocabulary(model_file))
-        for batch in batches:
+        for batch in slices(batches):
             texts = pc.fill_null(batch["text"], "")
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
             words = split_words(texts)
