@@ -66,8 +66,9 @@ def name_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "body", without_white_space(F.col("text")).cast("binary"))
     names, draw = _name_blocks(texts.select("body"), block_bytes)
 
-    rows = written(texts.select(
-        F.monotonically_increasing_id().alias("row"), "id",
+    # Rows get their numbers before they are cut into blocks, so all blocks of a text share one.
+    rows = written(texts.withColumn("row", F.monotonically_increasing_id()).select(
+        "row", "id",
         F.char_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_points"),
         F.sha2("body", 256).alias("text_sha256"),
         F.explode(F.sequence(F.lit(0), _last_block(block_bytes))).alias("i"), "body",
