@@ -32,13 +32,18 @@ def words_of(text: Column) -> Column:
 
 
 def _shingle(words: str, at: str) -> Column:
-    return F.expr(f"xxhash64({', '.join(f'{words}[{at} + {i}]' for i in range(WORDS))})")
+    return F.expr(f"xxhash64({', '.join(f'get({words}, {at} + {i})' for i in range(WORDS))})")
+
+
+def _starts(words: str) -> str:
+    """Where a shingle can start; nowhere in shorter arrays."""
+    return f"if(size({words}) >= {WORDS}, sequence(0, size({words}) - {WORDS}), array())"
 
 
 def _shingles(words: str) -> Column:
-    """Distinct shingles of an array with at least five words."""
-    one = f"xxhash64({', '.join(f'{words}[i + {k}]' for k in range(WORDS))})"
-    return F.expr(f"array_distinct(transform(sequence(0, size({words}) - {WORDS}), i -> {one}))")
+    """Distinct shingles of an array of words."""
+    one = f"xxhash64({', '.join(f'get({words}, i + {k})' for k in range(WORDS))})"
+    return F.expr(f"array_distinct(transform({_starts(words)}, i -> {one}))")
 
 
 def simhash(shingles: str) -> Column:
@@ -68,24 +73,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_similarity: float =
     Null and empty texts, and items under five words, match nothing.  Repeated rows give
     one pair.  Other columns are not read.
     """
-    items = written(benchmark.select(F.col(item_col).alias("item"), words_of(F.col(item_text_col)).alias("w"))
-                    .filter(F.size("w") >= WORDS).withColumn("shingles", _shingles("w")), "items")
+    # Each step is written, because the optimizer would repeat it inside the next one's loops.
+    items = written(benchmark.select(F.col(item_col).alias("item"), words_of(F.col(item_text_col)).alias("w")),
+                    "item-words")
+    items = written(items.filter(F.size("w") >= WORDS).withColumn("shingles", _shingles("w")), "items")
     weights = items.select("item", F.explode("shingles").alias("s"))
     weights = weights.join(weights.groupBy("s").agg((1 / F.countDistinct("item")).alias("weight")), "s")
     indexed = written(items.join(weights.groupBy("item").agg(
         F.map_from_entries(F.collect_set(F.struct("s", "weight"))).alias("weights"),
         F.sum("weight").alias("total")), "item").select("item", "weights", "total", simhash("shingles").alias("print")),
         "item-index")
-    places = written(items.select("item", "w", F.explode(F.expr(f"sequence(0, size(w) - {WORDS})")).alias("j"))
+    places = written(items.select("item", "w", F.explode(F.expr(_starts("w"))).alias("j"))
                      .select(_shingle("w", "j").alias("s"), "item", "j", F.size("w").alias("m"),
-                             F.expr("if(j > 0, w[j - 1], null)").alias("before")).distinct(), "item-shingles")
+                             F.expr("get(w, j - 1)").alias("before")).distinct(), "item-shingles")
     few = places.count() <= BROADCAST_SHINGLES
 
     texts = docs.select(F.col(id_col).alias("id"), words_of(F.col(text_col)).alias("w")).filter(F.size("w") >= WORDS)
-    met = (texts.select("id", "w", F.explode(F.expr(f"sequence(0, size(w) - {WORDS})")).alias("i"))
+    met = (texts.select("id", "w", F.explode(F.expr(_starts("w"))).alias("i"))
            .withColumn("s", _shingle("w", "i")).join(F.broadcast(places) if few else places, "s")
            # A run of shared words counts once, at its start.
-           .filter("j = 0 or i = 0 or w[i - 1] != before")
+           .filter("j = 0 or i = 0 or get(w, i - 1) != before")
            .select("id", "item", (F.col("i") - F.col("j")).alias("start"),
                    F.expr("slice(w, greatest(i - j, 0) + 1, m + least(i - j, 0))").alias("window")))
     windows = (met.filter(F.size("window") >= WORDS).groupBy("id", "item", "start")

@@ -25,7 +25,7 @@ from epochwise.sources.tables import read_table
 
 CAPACITY = 2048
 END_ID = 0
-FILLINGS_PER_STEP = 4
+FILLINGS_PER_STEP = 8
 TRIED_PER_PIECE = 16
 SEARCH_STEPS = 4_000
 ROWS_PER_RANK_BUCKET = 50_000
@@ -85,8 +85,10 @@ def fillings(lengths: list[int], counts: dict[int, int], room: int, most: int =
     single = longest(room, ())
     if single is None:
         return [()]
+    if single == room:
+        return [(single,)]  # dominates every other filling
     found = {(single,): room - single}
-    exact = int(single == room)
+    exact = 0
 
     def extend(chosen: Filling, left: int, deeper: int) -> None:
         """Try shorter pieces next, each completed by the longest that still fits."""
@@ -108,8 +110,7 @@ def fillings(lengths: list[int], counts: dict[int, int], room: int, most: int =
                 extend(now, rest, deeper - 1)
 
     for deeper in (0, 1, 2):
-        if not exact:
-            extend((), room, deeper)
+        extend((), room, deeper)
     return sorted(found, key=lambda filling: (found[filling], len(filling)))[:most]
 
 
