@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Tokens: maximal runs of Unicode letters and digits, or one character that is
 # neither letter, digit nor white space.
-TOKEN_PATTERN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]"
+TOKEN_PATTERN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\p{Z}\s\x{0B}\x{85}]"
 
 # White space: ASCII controls tab to carriage return, space, NEL and every
 # Unicode separator (Zs, Zl, Zp).

@@ -105,10 +105,10 @@ def replay_policy(signals: DataFrame, policy: str, start: int = 64, factor: int
         elif policy == "loss_variance":
             grown = F.concat(win, F.array(s))
             kept = F.when(F.size(grown) > window, F.slice(grown, -window, window)).otherwise(grown)
-            mean = F.aggregate(kept, F.lit(0.0), lambda a, y: a + y) / F.size(kept)
-            var = F.aggregate(kept, F.lit(0.0), lambda a, y: a + (y - mean) * (y - mean)) / F.size(kept)
+            # Rounding can give equal losses a tiny variance; their extremes are equal exactly.
+            varies = F.array_max(kept) > F.array_min(kept)
             nwin = F.when(ok, kept).otherwise(win)
-            nb = F.when(ok & (F.size(kept) >= min_window) & (var > 0), _clamp(b - F.lit(factor))).otherwise(b)
+            nb = F.when(ok & (F.size(kept) >= min_window) & varies, _clamp(b - F.lit(factor))).otherwise(b)
             nm = m
         elif policy == "gradient_noise":
             grown = F.concat(win, F.array(s))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epochwise.functions.keyed import exact_rank
 from epochwise.functions.text import strip_ws, tokenize
 
-LABEL_PATTERN = r"^[+-]?[0-9]+$"
+LABEL_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def parse_review_lines(lines: DataFrame) -> DataFrame:
