@@ -18,6 +18,7 @@ from epochwise.operators.joins import join_small
 from epochwise.operators.sampling import assign_batches
 from epochwise.plans._io import write_parquet
 from epochwise.plans.imaging import decoded
+from epochwise.session import ensure_checkpoint_dir
 from epochwise.sources.tables import read_table
 
 LINE_ORDER = ["source_file", "line_no", "pos"]
@@ -136,23 +137,37 @@ def multimodal_batches(spark: SparkSession, base_dir: str, dataset: str = "fashi
     return out.select("image_id", "label", "batch_id", "pos", "ids", "length")
 
 
+def _strongest(counts: dict, k: int) -> dict:
+    """At most k counters, each lowered by the largest count left out."""
+    if len(counts) <= k:
+        return counts
+    cut = sorted(counts.values(), reverse=True)[k]
+    return {t: c - cut for t, c in counts.items() if c > cut}
+
+
 def _misra_gries(k: int):
+    """Summarise a partition by k counters, and its number of tokens under a null token.
+
+    Counters are cut back whenever there are over 2k, so memory is bounded by k and the
+    longest text.
+    """
     def summarise(batches):
-        counts = {}
+        counts, total = {}, 0
         for pdf in batches:
-            for toks in pdf["tokens"]:
-                for t in toks:
+            for tokens in pdf["tokens"]:
+                total += len(tokens)
+                for t in tokens:
                     counts[t] = counts.get(t, 0) + 1
-        if len(counts) > k:
-            cut = np.sort(np.fromiter(counts.values(), dtype=np.int64))[::-1][k]
-            counts = {t: c - cut for t, c in counts.items() if c > cut}
-        yield pd.DataFrame({"token": list(counts.keys()), "c": np.array(list(counts.values()), dtype=np.int64)})
+                if len(counts) > 2 * k:
+                    counts = _strongest(counts, k)
+        counts = _strongest(counts, k)
+        yield pd.DataFrame({"token": [None, *counts], "c": np.array([total, *counts.values()], dtype=np.int64)})
     return summarise
 
 
 def approx_token_frequencies(spark: SparkSession, base_dir: str, support: float = 0.002,
                              epsilon: float = 0.0005) -> DataFrame:
-    """Frequent tokens by mergeable Misra-Gries summaries.
+    """Frequent tokens by mergeable Misra-Gries summaries, in one pass over the texts.
 
     Each partition keeps at most k = ceil(1/epsilon) counters; summaries are
     merged by summing and cutting back to k counters.  Estimates undercount by
@@ -161,13 +176,15 @@ def approx_token_frequencies(spark: SparkSession, base_dir: str, support: float
     """
     import math
     k = math.ceil(1 / epsilon)
+    ensure_checkpoint_dir(spark)
     toks = ok_texts(spark, base_dir).select(tokenize(F.col("text")).alias("tokens"))
-    parts = toks.mapInPandas(_misra_gries(k), "token string, c bigint")
-    merged = parts.groupBy("token").agg(F.sum("c").alias("c"))
+    summed = toks.mapInPandas(_misra_gries(k), "token string, c bigint").groupBy("token").agg(
+        F.sum("c").alias("c")).checkpoint()
+    total = summed.filter("token is null").first()
+    merged = summed.filter("token is not null")
     cutoff = merged.orderBy(F.desc("c")).limit(k + 1).agg(F.min("c").alias("m"), F.count(F.lit(1)).alias("cnt")).first()
     cut = cutoff["m"] if cutoff["cnt"] == k + 1 else 0
-    n_total = toks.select(F.sum(F.size("tokens")).alias("n")).first()["n"] or 0
-    threshold = (support - epsilon) * n_total
+    threshold = (support - epsilon) * (total["c"] if total else 0)
     return merged.select("token", (F.col("c") - F.lit(cut)).alias("n_est")).filter(
         (F.col("n_est") > 0) & (F.col("n_est") >= threshold))
 

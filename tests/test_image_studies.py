@@ -109,3 +109,10 @@ def test_rotate_matches_numpy(spark, sf_mid):
         s = src[r["image_id"]]
         assert np.array_equal(r["data"], _rotate_numpy(s["data"], s["channels"], s["height"], s["width"],
                                                        r["angle"]))
+
+
+def test_resized_rows_keep_every_image(spark, sf_mid):
+    usable = ig.decoded(spark, sf_mid).filter("dataset = 'fashion'").count()
+    rows = imd.image_rows(spark, sf_mid, "fashion", 28, resized=True).select(F.size("x").alias("n")).collect()
+    assert len(rows) == usable and {r["n"] for r in rows} == {784}
+    assert imd.image_rows(spark, sf_mid, "fashion", 28).count() <= usable

@@ -1,6 +1,7 @@
 import re
 import unicodedata
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,3 +94,13 @@ def test_distinct_token_estimate_within_five_percent(spark, sf_mid):
     assert got.keys() == exact.keys()
     for f, n in exact.items():
         assert abs(got[f] - n) <= 0.05 * n
+
+
+def test_frequent_token_counters_stay_bounded():
+    k = 50
+    texts = [["often"] * 3 + [f"rare{i}-{j}" for j in range(7)] for i in range(1000)]
+    found = list(tp._misra_gries(k)([pd.DataFrame({"tokens": texts})]))[0]
+    counts = dict(zip(found["token"], found["c"]))
+    total = counts.pop(None)
+    assert total == 10_000 and len(counts) <= k
+    assert 3000 - total / k <= counts["often"] <= 3000
