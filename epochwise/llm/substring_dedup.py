@@ -1,82 +1,112 @@
 """Removal of passages that repeat within or across documents.
 
-Texts are cut into sentences.  Every run of several consecutive sentences is hashed, and
-the hashes of the whole corpus meet in one aggregation that finds each span's first
-occurrence.  Sentences covered by any other occurrence go.
+Texts are cut into short phrases: at the ends of sentences and lines and, in between,
+after words that a hash picks out.  The cuts depend on the words nearby and not on where
+a passage starts, so all copies of a passage fall into the same phrases, but for a few
+words at its ends.  Every run of several consecutive phrases is hashed, and the hashes of
+the whole corpus meet in one aggregation that finds each span's first occurrence.
+Phrases covered by any other occurrence go.
 """
 
 from __future__ import annotations
 
-import re
-
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epochwise.llm.storage import written
 from epochwise.sources.tables import read_table
 
-SENTENCES = 3
+PHRASES = 3
 LEAST_WORDS = 20
-# Up to 12 words on one line, ending early after a full stop, exclamation or question
-# mark: a longer sentence counts as several, so a long passage always holds whole ones.
-SENTENCE = re.compile(r"(?:\S*[^\s.!?][ \t]+){0,11}\S+")
+# Any so many words within a sentence hold a cut.  At most so many words at each end of a
+# repeated passage can stay.
+WINDOW = 5
+SPACES = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
+BREAKS = np.isin(np.arange(256), list(b"\n\r\v\f"))
+STOPS = np.isin(np.arange(256), list(b".!?"))
+FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
+
 
+def phrases(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cut a UTF-8 text into phrases.
 
-def spans_of(words: list[int], sentences: int, least_words: int) -> list[tuple[int, int]]:
-    """Shortest runs, from each start and to each end, with enough sentences and words.
+    Returns the words' hashes, their first and end bytes, and the phrases' bounds: phrase
+    i holds the words from bounds[i] up to bounds[i + 1].
+    """
+    from xxhash import xxh64_intdigest
+    data = np.frombuffer(text, np.uint8)
+    edges = np.flatnonzero(np.diff(SPACES[data], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    hashes = np.fromiter(map(xxh64_intdigest, text.split()), np.uint64, len(starts))
+    if not len(starts):
+        return hashes, starts, ends, np.zeros(1, np.int64)
+    lines = np.searchsorted(np.flatnonzero(BREAKS[data]), starts)
+    last = STOPS[data[ends - 1]] | np.append(lines[1:] != lines[:-1], True)
+    if len(starts) >= WINDOW:
+        sentence = np.cumsum(last) - last
+        windows = np.flatnonzero(sentence[WINDOW - 1:] == sentence[:len(sentence) - WINDOW + 1])
+        least = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW)[windows].argmin(axis=1)
+        last[windows + least] = True
+    return hashes, starts, ends, np.append(0, np.flatnonzero(last) + 1)
+
+
+def spans_of(words: list[int], least_phrases: int, least_words: int) -> list[tuple[int, int]]:
+    """Shortest runs, from each start and to each end, with enough phrases and words.
 
     Runs are (first, last), both inclusive.
     """
-    sums = [0]
-    for n in words:
-        sums.append(sums[-1] + n)
-    spans, last = set(), sentences - 1
-    first = 0
-    for start in range(len(words)):
-        last = max(last, start + sentences - 1)
-        while last < len(words) and sums[last + 1] - sums[start] < least_words:
-            last += 1
-        if last >= len(words):
-            break
-        spans.add((start, last))
-    for end in range(sentences - 1, len(words)):
-        while first + sentences <= end and sums[end + 1] - sums[first + 1] >= least_words:
-            first += 1
-        if sums[end + 1] - sums[first] >= least_words:
-            spans.add((first, end))
-    return sorted(spans)
-
-
-def _hash_spans(sentences: int, least_words: int):
+    bounds = np.append(0, np.cumsum(words, dtype=np.int64))
+    at = np.arange(len(bounds))
+    ends = np.maximum(at + least_phrases, np.searchsorted(bounds, bounds + least_words))
+    starts = np.minimum(at - least_phrases, np.searchsorted(bounds, bounds - least_words, "right") - 1)
+    from_start, to_end = ends < len(bounds), starts >= 0
+    runs = np.unique(np.concatenate([at[from_start] * len(bounds) + ends[from_start],
+                                     starts[to_end] * len(bounds) + at[to_end]]))
+    return list(zip((runs // len(bounds)).tolist(), (runs % len(bounds) - 1).tolist()))
+
+
+def hash_runs(hashes: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash per run of words, the same wherever the run stands."""
+    powers = np.cumprod(np.append(np.uint64(1), np.full(len(hashes), FACTOR, np.uint64)))
+    inverse = np.cumprod(np.append(np.uint64(1), np.full(len(hashes), pow(FACTOR, -1, 2**64), np.uint64)))
+    sums = np.append(np.uint64(0), np.cumsum(hashes * powers[:-1]))
+    return (sums[ends] - sums[firsts]) * inverse[firsts]
+
+
+def _hash_spans(least_phrases: int, least_words: int):
     def run(batches):
-        import numpy as np
         import pyarrow as pa
-        from xxhash import xxh64_digest, xxh64_intdigest
         for batch in batches:
-            rows, hashes, firsts, lasts = [], [], [], []
+            rows, spans, runs = [], [np.zeros(0, np.uint64)], [np.zeros((0, 2), np.int64)]
             for row, text in enumerate(batch["text"].to_pylist()):
-                found = SENTENCE.findall(text or "")
-                names = [xxh64_digest(sentence) for sentence in found]
-                for first, last in spans_of([s.count(" ") + 1 for s in found], sentences, least_words):
-                    rows.append(row)
-                    hashes.append(xxh64_intdigest(b"".join(names[first:last + 1])))
-                    firsts.append(first)
-                    lasts.append(last)
+                hashes, _, _, bounds = phrases((text or "").encode())
+                found = spans_of(np.diff(bounds), least_phrases, least_words)
+                if found:
+                    runs.append(np.array(found))
+                    spans.append(hash_runs(hashes, bounds[runs[-1][:, 0]], bounds[runs[-1][:, 1] + 1]))
+                rows.append(len(found))
+            firsts, lasts = np.concatenate(runs).T
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.array(hashes, np.uint64).view(np.int64)), batch["id"].take(pa.array(rows, pa.int64())),
+                [pa.array(np.concatenate(spans).view(np.int64)),
+                 batch["id"].take(pa.array(np.repeat(np.arange(len(rows)), rows))),
                  pa.array(firsts, pa.int32()), pa.array(lasts, pa.int32())], names=["span", "id", "first", "last"])
     return run
 
 
 def without(text: str, removed: list[tuple[int, int]]) -> tuple[str, int]:
-    """The text without the sentences of the given runs, and how many those are."""
-    gone = {i for first, last in removed for i in range(first, last + 1)}
-    kept, at = [], 0
-    for i, sentence in enumerate(SENTENCE.finditer(text)):
-        if i in gone:
-            kept.append(text[at:sentence.start()])
-            at = sentence.end()
-    return "".join([*kept, text[at:]]), len(gone)
+    """The text without the phrases of the given runs, and how many those are."""
+    data = text.encode()
+    _, starts, ends, bounds = phrases(data)
+    kept, at, count, done = [], 0, 0, 0
+    for first, last in sorted(removed):
+        if last < done:
+            continue
+        if first > done or not count:
+            kept.append(data[at:starts[bounds[first]]])
+        count += last + 1 - max(first, done)
+        at, done = ends[bounds[last + 1] - 1], last + 1
+    return b"".join([*kept, data[at:]]).decode(), count
 
 
 def _remove(batches):
@@ -89,9 +119,9 @@ def _remove(batches):
             names=["id", "text", "n_removed"])
 
 
-def drop_repeated_passages(docs: DataFrame, sentences: int = SENTENCES, least_words: int = LEAST_WORDS,
+def drop_repeated_passages(docs: DataFrame, least_phrases: int = PHRASES, least_words: int = LEAST_WORDS,
                            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Texts without repeated passages: id, text, n_removed (sentences taken out).
+    """Texts without repeated passages: id, text, n_removed (phrases taken out).
 
     The first occurrence, by id and then position, stays.  Rows that share an id count
     as one document, so an exact repeat of a row loses nothing.  Null texts stay null,
@@ -99,7 +129,7 @@ def drop_repeated_passages(docs: DataFrame, sentences: int = SENTENCES, least_wo
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = docs.schema[id_col].dataType.simpleString()
-    spans = written(texts.mapInArrow(_hash_spans(sentences, least_words),
+    spans = written(texts.mapInArrow(_hash_spans(least_phrases, least_words),
                                      f"span long, id {id_type}, first int, last int"), "spans")
     place = F.struct("id", "first")
     repeated = written(spans.groupBy("span").agg(F.min(place).alias("kept"), F.max(place).alias("end"))

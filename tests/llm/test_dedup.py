@@ -9,7 +9,7 @@ import re
 from epochwise.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from epochwise.llm.graph import components
 from epochwise.llm.jaccard_join import link_similar
-from epochwise.llm.substring_dedup import SENTENCE, drop_repeated_passages, spans_of
+from epochwise.llm.substring_dedup import drop_repeated_passages, phrases, spans_of
 
 
 def words(seed: int, n: int) -> list[str]:
@@ -82,4 +82,19 @@ def test_repeated_passage_goes_from_all_but_the_first_document(docs_of):
     got = {r["doc_id"]: r for r in drop_repeated_passages(docs).collect()}
     assert [got[i]["text"] for i in (1, 2, 4, 5)] == [alone, f"{alone[:9]}.\n{passage}", None, ""]
     assert got[3]["text"].split() == "Before it. And after.".split()
-    assert got[3]["n_removed"] == len(SENTENCE.findall(passage))
+    assert got[3]["n_removed"] == len(phrases(passage.encode())[3]) - 1
+
+
+def test_repeated_passage_without_stops_goes_from_mid_sentence(docs_of):
+    texts, passages = {}, {}
+    for i in range(40):
+        passages[i] = words(100 + i, 50 + i % 31)
+        for copy in range(2):
+            around = words(1000 + 2 * i + copy, 40)
+            before = (i * (3 + 4 * copy)) % 29
+            texts[2 * i + copy] = " ".join([*around[:before], *passages[i], *around[before:]])
+    got = {r["doc_id"]: r["text"] for r in drop_repeated_passages(docs_of(texts)).collect()}
+    for i, passage in passages.items():
+        assert got[2 * i] == texts[2 * i]
+        left = len(got[2 * i + 1].split()) - 40
+        assert 0 <= left <= 0.2 * len(passage)
