@@ -30,7 +30,8 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-DIGITS = re.compile(r"[0-9]{2}")
+# Two digits with at most what may stand between the digits of one number: every number below has them.
+DIGITS = re.compile(r"[0-9][ ().-]*+[0-9]")
 NUMBER_LIKE = re.compile(r"(?<![0-9A-Za-z])\+?\(?[0-9][0-9 ().-]{5,24}[0-9](?![0-9A-Za-z])")
 EMAIL_LIKE = re.compile(r"[A-Za-z0-9._%+-]{1,64} ?(?:@|\(at\)|\[at\]) ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z0-9-]{1,63})+")
 
