@@ -1,11 +1,8 @@
 """Benchmark passages that leaked into documents.
 
 Every place where a document shares a five-word shingle with a benchmark item gives a
-window of the item's length.  Windows and items get 64-bit SimHash fingerprints.  The
-fingerprints are cut into eight blocks, and the items are indexed under every block value
-up to three bits away.  So any window within 31 bits of its item shares an index entry;
-the join finds all pairs within the radius.  For those, the share of the item's shingle
-weight found in the window decides.
+window of the item's length.  A window without a shared shingle has a similarity of 0, so
+none is missed.  The share of the item's shingle weight found in the window decides.
 
 All of it is DataFrame expressions, so the work stays inside the JVM.
 """
@@ -20,9 +17,6 @@ from epochwise.sources.tables import read_table
 
 WORDS = 5
 LEAST_SIMILARITY = 0.8
-# At a similarity of 0.8 a fifth of the bits differ: 13 on average, over 26 once in 10,000 windows.
-RADIUS = 26
-BLOCKS, FLIPS = 8, 3
 BROADCAST_SHINGLES = 1_000_000
 
 
@@ -46,23 +40,6 @@ def _shingles(words: str) -> Column:
     return F.expr(f"array_distinct(transform({_starts(words)}, i -> {one}))")
 
 
-def simhash(shingles: str) -> Column:
-    """64-bit SimHash of an array of hashes: each bit is set in at least half of them.
-
-    Bits are counted four at a time, in 16-bit lanes of one sum, so a window may hold up
-    to 65,535 shingles.
-    """
-    lanes = (f"transform(sequence(0, 15), k -> aggregate({shingles}, 0L, "
-             "(sum, h) -> sum + (shiftrightunsigned(h, k) & 281479271743489L)))")  # bits 0, 16, 32 and 48
-    count = "(shiftrightunsigned(lane[b % 16], 16 * int(b / 16)) & 65535L)"
-    return F.expr(f"transform(array({lanes}), lane -> aggregate(sequence(0, 63), 0L, (bits, b) -> "
-                  f"bits | if(2 * {count} >= size({shingles}), shiftleft(1L, b), 0L)))[0]")
-
-
-def _block(fingerprint: str, number: str) -> str:
-    return f"int(shiftrightunsigned({fingerprint}, 8 * {number}) & 255L)"
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_similarity: float = LEAST_SIMILARITY,
                id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
                item_text_col: str = "text") -> DataFrame:
@@ -81,8 +58,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_similarity: float =
     weights = weights.join(weights.groupBy("s").agg((1 / F.countDistinct("item")).alias("weight")), "s")
     indexed = written(items.join(weights.groupBy("item").agg(
         F.map_from_entries(F.collect_set(F.struct("s", "weight"))).alias("weights"),
-        F.sum("weight").alias("total")), "item").select("item", "weights", "total", simhash("shingles").alias("print")),
-        "item-index")
+        F.sum("weight").alias("total")), "item").select("item", F.col("shingles").alias("own"), "weights", "total"), "item-index")
     places = written(items.select("item", "w", F.explode(F.expr(_starts("w"))).alias("j"))
                      .select(_shingle("w", "j").alias("s"), "item", "j", F.size("w").alias("m"),
                              F.expr("get(w, j - 1)").alias("before")).distinct(), "item-shingles")
@@ -97,19 +73,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_similarity: float =
                    F.expr("slice(w, greatest(i - j, 0) + 1, m + least(i - j, 0))").alias("window")))
     windows = (met.filter(F.size("window") >= WORDS).groupBy("id", "item", "start")
                .agg(F.first(_shingles("window")).alias("shingles")))
-    prints = written(windows.withColumn("print", simhash("shingles")), "windows")
-
-    index = indexed.select("item", F.col("print").alias("item_print"), "weights", "total",
-                           F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))).alias("block"))
-    index = index.select("item", "item_print", "weights", "total", "block", F.explode(F.expr(
-        f"filter(sequence(0, 255), v -> bit_count(v ^ {_block('item_print', 'block')}) <= {FLIPS})")).alias("bits"))
-    near = (prints.select("*", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))).alias("block"))
-            .withColumn("bits", F.expr(_block("print", "block")))
-            .join(index.select("item", "block", "bits", "item_print"), ["item", "block", "bits"])
-            .filter(f"bit_count(print ^ item_print) <= {RADIUS}")
-            .groupBy("id", "item", "start").agg(F.first("shingles").alias("shingles")))
-    found = F.expr("aggregate(shingles, 0D, (sum, s) -> sum + coalesce(weights[s], 0D)) / total")
-    return (near.join(indexed.select("item", "weights", "total"), "item").withColumn("similarity", found)
+    # Looking up a weight takes a walk through the map, so only shared shingles are looked up.
+    found = F.expr("aggregate(array_intersect(shingles, own), 0D, (sum, s) -> sum + weights[s]) / total")
+    return (windows.join(F.broadcast(indexed) if few else indexed, "item").withColumn("similarity", found)
             .filter(F.col("similarity") >= least_similarity - 1e-9)
             .groupBy("id", "item").agg(F.max(F.struct("similarity", (-F.greatest("start", F.lit(0))).alias("back"))).alias("best"))
             .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "best.similarity",

@@ -54,6 +54,15 @@ def test_leaked_items_are_found_and_others_left(docs_of, spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_items_are_found_without_the_template_they_share(docs_of, spark):
+    template = " ".join(f"shared{k}" for k in range(84))
+    own = [" ".join(f"own{i}x{k}" for k in range(36)) for i in range(40)]
+    benchmark = spark.createDataFrame([(i, f"{template} {text}") for i, text in enumerate(own)], "item_id long, text string")
+    docs = docs_of([" ".join([*(f"before{k}" for k in range(5 * i)), text]) for i, text in enumerate(own)])
+    got = {(r["doc_id"], r["item_id"]): round(r["similarity"], 3) for r in find_leaks(docs, benchmark).collect()}
+    assert got == {(i, i): round(32 / (36 + 80 / 40), 3) for i in range(40)}
+
+
 def test_pipeline_packs_what_its_stages_keep(spark, sf_small):
     packed = corpus_pipeline.run(spark, sf_small)
     ends = packed.groupBy("sequence_id").agg({"length": "sum"}).collect()
