@@ -41,8 +41,8 @@ def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in training sequences."""
-    return pack_documents(docs)
+    """Tokenize the documents and place their pieces, with the token ids, in training sequences."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [("quality", good_documents), ("exact_dedup", distinct_documents), ("near_dedup", dissimilar_documents),

@@ -6,6 +6,7 @@ import os
 import sys
 
 import numpy as np
+from tokenizers import Tokenizer
 
 from epochwise.llm.decontamination import drop_leaks, find_leaks
 from epochwise.llm.quality import forward_backward, quality_scores, train_quality
@@ -67,3 +68,9 @@ def test_pipeline_packs_what_its_stages_keep(spark, sf_small):
     packed = corpus_pipeline.run(spark, sf_small)
     ends = packed.groupBy("sequence_id").agg({"length": "sum"}).collect()
     assert 0 < packed.select("doc_id").distinct().count() < 200 and max(r[1] for r in ends) <= 2048
+    doc = packed.agg({"doc_id": "min"}).first()[0]
+    pieces = packed.filter(packed["doc_id"] == doc).orderBy("piece").collect()
+    ids = np.frombuffer(b"".join(r["ids"] for r in pieces), "<u4").tolist()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    text = spark.read.parquet(os.path.join(sf_small, "documents.parquet")).filter(f"doc_id = {doc}").first()["text"]
+    assert tokenizer.decode(ids[:-1], skip_special_tokens=False) == text and ids[-1] == 0
