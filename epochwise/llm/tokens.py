@@ -3,7 +3,7 @@
 The pre-tokenizer always starts a new piece at a line break and at a space before a
 word.  So the ids of a text are those of its words in order, and a batch needs each
 distinct word encoded once.  Texts with runs of white space, whose pieces can span
-those places, are encoded whole.
+those places, are encoded whole, and so are texts with a NUL, which marks the cuts.
 """
 
 from __future__ import annotations
@@ -67,5 +67,6 @@ class BatchEncoder:
         out = ids[np.repeat(starts[codes] - before[:-1], taken) + np.arange(before[-1])].astype("<u4")
         odd = np.concatenate([[0], np.cumsum(~plain[codes])])
         bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
-        return [out[before[a]:before[b]] if odd[a] == odd[b] else self.encode(texts[i].as_py())
+        cut = pc.match_substring(texts, "\0").to_pylist()  # where \\0 belongs to the text, it is no mark
+        return [out[before[a]:before[b]] if odd[a] == odd[b] and not cut[i] else self.encode(texts[i].as_py())
                 for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist()))]

@@ -14,7 +14,7 @@ from epochwise.llm.packing import complete_bins, pack_documents
 from epochwise.llm.token_counts import SPACE, UnigramCounter, count_tokens, default_model_file, read_vocabulary
 from epochwise.llm.tokens import BatchEncoder, default_ranks_file
 
-PARTS = ["the", " and", "\n", "  ", ".", " b", "!", "\t", "\u3000", "é", "12", "'s", "\x1c", "<|endoftext|>", "日本"]
+PARTS = ["the", " and", "\n", "  ", ".", " b", "!", "\t", "\u3000", "é", "12", "'s", "\x1c", "<|endoftext|>", "日本", "\0"]
 
 
 def texts(n: int) -> list[str]:
