@@ -11,7 +11,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer, models
 
 from epochwise.llm.packing import complete_bins, pack_documents
-from epochwise.llm.token_counts import SPACE, UnigramCounter, count_tokens, default_model_file, read_vocabulary
+from epochwise.llm.token_counts import SPACE, UnigramCounter, count_tokens, unigram_scores
 from epochwise.llm.tokens import BatchEncoder, default_ranks_file
 
 PARTS = ["the", " and", "\n", "  ", ".", " b", "!", "\t", "\u3000", "é", "12", "'s", "\x1c", "<|endoftext|>", "日本", "\0"]
@@ -37,16 +37,22 @@ def test_ids_equal_the_tokenizer():
 
 
 def test_unigram_counts_equal_the_tokenizer(docs_of):
-    vocabulary = read_vocabulary(default_model_file())
+    sample = texts(300)
+    vocabulary = unigram_scores(docs_of([*sample, None]))
     pieces = [("<unk>", 0.0), *vocabulary.items(), *((f"<0x{b:02X}>", 0.0) for b in range(256))]
     whole, counter = Tokenizer(models.Unigram(pieces, 0, True)), UnigramCounter(vocabulary)
-    sample = texts(300)
     want = [len(whole.encode((" " + t).replace(" ", SPACE)).ids) if t else 0 for t in sample]
     assert [counter.count(" " + t)[0] if t else 0 for t in sample] == want
     got = {r["doc_id"]: r["n_tokens"] for r in count_tokens(docs_of([*sample, None])).collect()}
     assert [got[i] for i in range(len(sample) + 1)] == [*want, 0]
 
 
+def test_common_words_are_single_tokens(docs_of):
+    text = "The government announced new measures yesterday."
+    got = count_tokens(docs_of([text, f"{text}\n{text}", f"{text}  {text}"])).collect()
+    assert {r["doc_id"]: r["n_tokens"] for r in got} == {0: 7, 1: 15, 2: 15}
+
+
 def test_bins_hold_every_piece_and_reach_the_optimum():
     draw = random.Random(5)
     for _ in range(30):
