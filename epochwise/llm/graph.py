@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epochwise.llm.storage import written
+from epochwise.llm.storage import discard, written
 
 
 def _towards_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
@@ -34,7 +34,8 @@ def components(edges: DataFrame) -> DataFrame:
                     .filter("a != b").distinct(), "edges")
     seen = mark(stars)
     while seen[0]:
-        stars = written(_towards_smallest(_towards_smallest(stars, True), False), "stars")
+        old, stars = stars, written(_towards_smallest(_towards_smallest(stars, True), False), "stars")
+        discard(old)
         before, seen = seen, mark(stars)
         if seen == before:
             break

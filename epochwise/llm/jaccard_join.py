@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from epochwise.llm.batches import slices
 from epochwise.llm.graph import components
 from epochwise.llm.shingles import shingle_sets
-from epochwise.llm.storage import written
+from epochwise.llm.storage import discard, written
 from epochwise.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -32,13 +32,13 @@ FREQUENT_SHINGLES = 1 << 18
 BROADCAST_NUMBERS = 4_000_000
 
 
-def prefix(shingles: np.ndarray, frequent: np.ndarray, least_percent: int) -> np.ndarray:
-    """The shingles of which any similar set must share one."""
+def prefix(shingles: np.ndarray, frequent: np.ndarray, ranks: np.ndarray, least_percent: int) -> np.ndarray:
+    """The shingles of which any similar set must share one: rare ones first, then frequent ones by rank."""
     n = len(shingles)
     size = n - -(-least_percent * n // 100) + 1 if n else 0
-    at = np.searchsorted(frequent, shingles)
-    late = frequent[np.minimum(at, len(frequent) - 1)] == shingles if len(frequent) else np.zeros(n, bool)
-    return np.concatenate([shingles[~late], shingles[late]])[:size]
+    at = np.minimum(np.searchsorted(frequent, shingles), max(len(frequent) - 1, 0))
+    late = frequent[at] == shingles if len(frequent) else np.zeros(n, bool)
+    return np.concatenate([shingles[~late], shingles[late][np.argsort(ranks[at[late]])]])[:size]
 
 
 def least_shared(n: str, m: str, percent: int) -> str:
@@ -50,6 +50,21 @@ def least_shared(n: str, m: str, percent: int) -> str:
             f"- ceil({percent} * greatest({n}, {m}) / 100.0) + 1)")
 
 
+def short_prefix(n: str, percent: int) -> str:
+    """SQL for how much of its prefix the smaller of two similar sets needs to share one shingle of.
+
+    At least 2 * percent / (100 + percent) of the smaller set is shared, so fewer places
+    come before the first shared shingle than in the larger set.
+    """
+    return f"({n} - ceil({2 * percent} * {n} / {100 + percent}.0) + 1)"
+
+
+def least_met(n: str, m: str, percent: int) -> str:
+    """SQL for how many shingles meet at least, if the smaller set ``n`` only brings its short prefix."""
+    return (f"(ceil({percent} * ({n} + {m}) / {100 + percent}.0) "
+            f"- greatest(ceil({2 * percent} * {n} / {100 + percent}.0), ceil({percent} * {m} / 100.0)) + 1)")
+
+
 def _bounded(numbers: DataFrame) -> DataFrame:
     """A written column of numbers, marked for broadcast if it is small enough."""
     return F.broadcast(numbers) if numbers.count() <= BROADCAST_NUMBERS else numbers
@@ -59,7 +74,7 @@ def _repeated_shingles(size: int):
     """Shingles found in several different texts of a slice, with the number of pairs they make."""
     def run(batches):
         import pyarrow as pa
-        for batch in slices(batches):
+        for batch in slices(batches, "text"):
             sets = {shingles.tobytes(): shingles for shingles in shingle_sets(batch["text"], size)}
             shingles, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets.values()]), return_counts=True)
             several = counts > 1
@@ -68,8 +83,8 @@ def _repeated_shingles(size: int):
     return run
 
 
-def frequent_shingles(texts: DataFrame, size: int, most: int = FREQUENT_SHINGLES) -> np.ndarray:
-    """The ``most`` shingles that make the most pairs within slices, as a sorted array.
+def frequent_shingles(texts: DataFrame, size: int, most: int = FREQUENT_SHINGLES) -> tuple[np.ndarray, np.ndarray]:
+    """The ``most`` shingles that make the most pairs within slices, sorted, and their ranks, rarest first.
 
     A shingle in d of the documents meets itself in one of p slices about d * d / 2p
     times, so frequent ones show up at any scale while rare ones never leave their task.
@@ -77,16 +92,18 @@ def frequent_shingles(texts: DataFrame, size: int, most: int = FREQUENT_SHINGLES
     rows = (texts.select("text").mapInArrow(_repeated_shingles(size), "shingle long, pairs long")
             .groupBy("shingle").agg(F.sum("pairs").alias("pairs")).filter("pairs >= 6")
             .orderBy(F.desc("pairs"), "shingle").limit(most).select("shingle").toArrow())
-    return np.sort(rows["shingle"].to_numpy().astype(np.int64).view(np.uint64))
+    shingles = rows["shingle"].to_numpy().astype(np.int64).view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], -order
 
 
 def _describe(size: int, least_percent: int, frequent):
     def run(batches):
         import pyarrow as pa
         from xxhash import xxh3_128_digest
-        for batch in slices(batches):
+        for batch in slices(batches, "text"):
             sets = shingle_sets(batch["text"], size)
-            prefixes = [prefix(shingles, frequent.value, least_percent) for shingles in sets]
+            prefixes = [prefix(shingles, *frequent.value, least_percent) for shingles in sets]
             offsets = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])])
             values = np.concatenate([np.zeros(0, np.uint64), *prefixes]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -101,24 +118,12 @@ def _describe(size: int, least_percent: int, frequent):
 def _sets(size: int):
     def run(batches):
         import pyarrow as pa
-        for batch in slices(batches):
+        for batch in slices(batches, "text"):
+            sets = shingle_sets(batch["text"], size)
+            offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array([s.tobytes() for s in shingle_sets(batch["text"], size)], pa.binary())],
-                names=["id", "shingles"])
-    return run
-
-
-def _similar(least_percent: int):
-    def run(batches):
-        import pyarrow as pa
-        for batch in batches:
-            keep = []
-            for left, right in zip(batch["left"], batch["right"]):
-                x, y = (np.frombuffer(side.as_buffer(), np.uint64) for side in (left, right))
-                at = np.searchsorted(x, y)
-                both = int((x[np.minimum(at, len(x) - 1)] == y).sum())
-                keep.append(100 * both >= least_percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                [batch["id"], pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(
+                    np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)))], names=["id", "shingles"])
     return run
 
 
@@ -143,22 +148,25 @@ def link_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, least_perc
     vertices = written(filled.groupBy("content").agg(
         F.min("id").alias("v"), F.first("n").alias("n"), F.first("key").alias("key")), "vertices")
     groups = filled.groupBy("n", "key").agg(F.min("id").alias("g"), F.first("prefix").alias("prefix"))
-    posted = groups.select("g", "n", F.explode("prefix").alias("shingle"))
+    posted = groups.select("g", "n", F.posexplode("prefix").alias("at", "shingle"))
     shared = written(posted.groupBy("shingle").count().filter("count > 1").select("shingle"), "shared-shingles")
     postings = written(posted.join(_bounded(shared), "shingle"), "postings")
     members = written(vertices.join(vertices.groupBy("n", "key").agg(F.min("v").alias("g"), F.count("*").alias("k")),
                                     ["n", "key"]).select("v", "g", "n", "k"), "members")
+    discard(shared)
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that are similar, by the whole sets of both."""
         pairs = written(pairs, "pairs")
         wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("v")).distinct(), "compared")
         sets = written(texts.join(_bounded(wanted), F.col("id") == F.col("v"), "left_semi")
-                       .mapInArrow(_sets(shingle_words), f"id {id_type}, shingles binary"), "sets")
-        return written(pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
-                       .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
-                       .select("a", "b", "left", "right")
-                       .mapInArrow(_similar(least_percent), f"a {id_type}, b {id_type}"), "links")
+                       .mapInArrow(_sets(shingle_words), f"id {id_type}, shingles array<long>"), "sets")
+        both, sizes = F.size(F.array_intersect("left", "right")), F.size("left") + F.size("right")
+        links = written(pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
+                        .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
+                        .filter(100 * both >= least_percent * (sizes - both)).select("a", "b"), "links")
+        discard(pairs, wanted, sets)
+        return links
 
     fits = f"100 * least(n, m) >= {least_percent} * greatest(n, m)"
     enough = least_shared("n", "m", least_percent)
@@ -168,8 +176,10 @@ def link_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, least_perc
     turn, most, links = 0, 0, 0
     while 10 * links >= most:
         turn += 1
+        if turn > 1:
+            discard(placed)
         placed = written(postings.join(merged, F.col("g") == F.col("id"), "left")
-                         .select("shingle", "g", "n", F.coalesce("component", "g").alias("c")), "placed")
+                         .select("shingle", "at", "g", "n", F.coalesce("component", "g").alias("c")), "placed")
         heads = written(placed.groupBy("shingle").agg(
             F.min(F.struct(F.xxhash64("g", F.lit(turn)), "g", F.col("n").alias("m"), "c")).alias("head"),
             F.min("c").alias("low"), F.max("c").alias("high")).filter("low != high")
@@ -178,6 +188,7 @@ def link_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, least_perc
         found = verified(placed.join(heads, "shingle").filter(f"c != d and {fits}")
                          .groupBy("a", F.col("g").alias("b"), "n", "m").count().filter(f"2 * count >= {enough}")
                          .select("a", "b"))
+        discard(heads)
         links = found.count()
         most = max(most, links)
         if not links:
@@ -187,17 +198,20 @@ def link_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, least_perc
     # What is left: groups that share a shingle but hang together by no link so far.
     where = written(members.join(merged, F.col("v") == F.col("id"), "left").select(
         "v", "g", "k", F.coalesce("component", "v").alias("c")), "where")
-    placed = placed.drop("c").join(where.groupBy("g").agg(F.min("c").alias("c"), F.max("c").alias("c_high")), "g")
+    placed_last, placed = placed, placed.drop("c").join(where.groupBy("g").agg(F.min("c").alias("c"), F.max("c").alias("c_high")), "g")
     several = placed.groupBy("shingle").agg(F.min("c").alias("low"), F.max("c_high").alias("high")).filter("low != high")
     open_ = written(placed.join(several.select("shingle"), "shingle"), "open")
-    group_pairs = (open_.join(open_.select("shingle", F.col("g").alias("h"), F.col("n").alias("m"),
-                                           F.col("c").alias("d"), F.col("c_high").alias("d_high")), "shingle")
-                   .filter(f"g < h and {fits} and not (c = d and c = c_high and d = d_high)")
-                   .groupBy("g", "h", "n", "m").count().filter(f"count >= {enough}").select("g", "h")
+    smaller = open_.filter(F.col("at") < F.expr(short_prefix("n", least_percent)))
+    group_pairs = (smaller.join(open_.select("shingle", F.col("g").alias("h"), F.col("n").alias("m"),
+                                             F.col("c").alias("d"), F.col("c_high").alias("d_high")), "shingle")
+                   .filter(f"(n < m or n = m and g < h) and {fits} and not (c = d and c = c_high and d = d_high)")
+                   .groupBy("g", "h", "n", "m").count().filter(f"count >= {least_met('n', 'm', least_percent)}")
+                   .select("g", "h")
                    .unionAll(where.filter("k > 1 and v = g").select("g", F.col("g").alias("h"))))
     found = verified(group_pairs.join(where.select(F.col("v").alias("a"), "g", F.col("c").alias("c1")), "g")
                      .join(where.select(F.col("v").alias("b"), F.col("g").alias("h"), F.col("c").alias("c2")), "h")
                      .filter("c1 != c2 and (g != h or a < b)").select("a", "b"))
+    discard(postings, placed_last, open_)
     if not found.isEmpty():
         merged = components(merged.select(F.col("id").alias("a"), F.col("component").alias("b")).unionAll(found))
 

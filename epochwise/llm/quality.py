@@ -18,6 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epochwise.llm.batches import slices
 from epochwise.sources.tables import read_table
 
 # Characters that are rare in prose.
@@ -154,7 +155,7 @@ def is_held_out(id_column: Column) -> Column:
 
 def _features(batches):
     import pyarrow as pa
-    for batch in batches:
+    for batch in slices(batches, "text"):
         parts = [line_features(text) for text in batch["text"].to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [batch["good"], pa.array([own.tobytes() for own, _ in parts], pa.binary()),
@@ -195,7 +196,7 @@ def quality_scores(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
 
     def score(batches):
         import pyarrow as pa
-        for batch in batches:
+        for batch in slices(batches, "text"):
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(model.scores(batch["text"].to_pylist()))],
                                              names=["id", "score"])
 
@@ -210,7 +211,7 @@ def keep_good(docs: DataFrame, model: QualityModel, text_col: str = "text",
     """The rows whose text scores at least ``least_score``, with all their columns."""
     def keep(batches):
         import pyarrow as pa
-        for batch in batches:
+        for batch in slices(batches, text_col):
             yield batch.filter(pa.array(model.scores(batch[text_col].to_pylist()) >= least_score))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from epochwise.llm.words import batch_words
+
 # Odd multipliers that mix the hashes of the words in a shingle.
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 
@@ -14,16 +16,10 @@ def shingle_sets(texts, size: int) -> list[np.ndarray]:
     Words are runs without ASCII white space, in ASCII lower case.  A shorter text is one
     shingle of all its words; a text without words has none.
     """
-    import pyarrow.compute as pc
     from xxhash import xxh64_intdigest
-    words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
-    coded = words.flatten().dictionary_encode()
-    distinct = coded.dictionary.to_pylist()
+    distinct, codes, bounds = batch_words(texts)
     hashes = np.fromiter(map(xxh64_intdigest, distinct), np.uint64, len(distinct))
-    codes = coded.indices.to_numpy()
-    real = np.fromiter(map(bool, distinct), bool, len(distinct))[codes]
-    bounds = np.concatenate([[0], np.cumsum(real)])[words.offsets.to_numpy() - words.offsets[0].as_py()]
-    each = hashes[codes[real]]
+    each = hashes[codes]
     n = len(each) - size + 1
     joined = np.zeros(max(n, 0), np.uint64)
     for i in range(size if n > 0 else 0):

@@ -4,8 +4,9 @@ Texts are cut into short phrases: at the ends of sentences and lines and, in bet
 after words that a hash picks out.  The cuts depend on the words nearby and not on where
 a passage starts, so all copies of a passage fall into the same phrases, but for a few
 words at its ends.  Every run of several consecutive phrases is hashed, and the hashes of
-the whole corpus meet in one aggregation that finds each span's first occurrence.
-Phrases covered by any other occurrence go.
+the whole corpus are counted.  Only spans that occur again go on to a join that finds
+each one's first occurrence; a bit filter of bounded size keeps nearly all others out of
+it.  Phrases covered by any other occurrence go.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epochwise.llm.storage import written
+from epochwise.llm.batches import slices
+from epochwise.llm.storage import discard, written
 from epochwise.sources.tables import read_table
 
 PHRASES = 3
@@ -25,6 +27,8 @@ WINDOW = 5
 SPACES = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 BREAKS = np.isin(np.arange(256), list(b"\n\r\v\f"))
 STOPS = np.isin(np.arange(256), list(b".!?"))
+#: Most bits of the filter.  A fuller filter lets more spans into the join and changes no result.
+FILTER_BITS = 1 << 28
 FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 
@@ -77,7 +81,7 @@ def hash_runs(hashes: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.nd
 def _hash_spans(least_phrases: int, least_words: int):
     def run(batches):
         import pyarrow as pa
-        for batch in batches:
+        for batch in slices(batches, "text"):
             rows, spans, runs = [], [np.zeros(0, np.uint64)], [np.zeros((0, 2), np.int64)]
             for row, text in enumerate(batch["text"].to_pylist()):
                 hashes, _, _, bounds = phrases((text or "").encode())
@@ -94,6 +98,26 @@ def _hash_spans(least_phrases: int, least_words: int):
     return run
 
 
+def _bit_filter(spans: DataFrame, most_bits: int) -> np.ndarray:
+    """A bit table with one bit set per span, as 64-bit words.  Hashes are spread evenly, so one bit each will do."""
+    bits = min(most_bits, 1 << max(6, int(32 * spans.count()).bit_length()))
+    words = (spans.select(F.expr(f"span & {bits - 1}L").alias("bit")).groupBy(F.shiftright("bit", 6).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, int(bit & 63L))")).alias("bits")).toArrow())
+    table = np.zeros(bits // 64, np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return table.view(np.uint64)
+
+
+def _may_repeat(sent):
+    def run(batches):
+        import pyarrow as pa
+        table = sent.value
+        for batch in batches:
+            at = batch["span"].to_numpy().view(np.uint64) & np.uint64(64 * len(table) - 1)
+            yield batch.filter(pa.array((table[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)))
+    return run
+
+
 def without(text: str, removed: list[tuple[int, int]]) -> tuple[str, int]:
     """The text without the phrases of the given runs, and how many those are."""
     data = text.encode()
@@ -111,7 +135,7 @@ def without(text: str, removed: list[tuple[int, int]]) -> tuple[str, int]:
 
 def _remove(batches):
     import pyarrow as pa
-    for batch in batches:
+    for batch in slices(batches, "text"):
         out = [(text, 0) if not spans else without(text or "", [(s["first"], s["last"]) for s in spans])
                for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist())]
         yield pa.RecordBatch.from_arrays(
@@ -120,7 +144,7 @@ def _remove(batches):
 
 
 def drop_repeated_passages(docs: DataFrame, least_phrases: int = PHRASES, least_words: int = LEAST_WORDS,
-                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                           id_col: str = "doc_id", text_col: str = "text", filter_bits: int = FILTER_BITS) -> DataFrame:
     """Texts without repeated passages: id, text, n_removed (phrases taken out).
 
     The first occurrence, by id and then position, stays.  Rows that share an id count
@@ -131,10 +155,14 @@ def drop_repeated_passages(docs: DataFrame, least_phrases: int = PHRASES, least_
     id_type = docs.schema[id_col].dataType.simpleString()
     spans = written(texts.mapInArrow(_hash_spans(least_phrases, least_words),
                                      f"span long, id {id_type}, first int, last int"), "spans")
+    again = written(spans.groupBy("span").count().filter("count > 1").select("span"), "repeated-spans")
+    sent = docs.sparkSession.sparkContext.broadcast(_bit_filter(again, filter_bits))
+    candidates = written(spans.mapInArrow(_may_repeat(sent), spans.schema), "candidate-spans")
+    discard(spans, again)
     place = F.struct("id", "first")
-    repeated = written(spans.groupBy("span").agg(F.min(place).alias("kept"), F.max(place).alias("end"))
-                       .filter("kept != end").select("span", "kept"), "repeated-spans")
-    gone = (spans.join(repeated, "span").filter(place != F.col("kept"))
+    repeated = (candidates.groupBy("span").agg(F.min(place).alias("kept"), F.max(place).alias("end"))
+                .filter("kept != end").select("span", "kept"))
+    gone = (candidates.join(repeated, "span").filter(place != F.col("kept"))
             .groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("spans")))
     return (texts.join(gone, texts["id"].eqNullSafe(gone["id"]), "left").select(texts["id"], "text", "spans")
             .mapInArrow(_remove, f"id {id_type}, text string, n_removed int")

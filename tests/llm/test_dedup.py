@@ -6,9 +6,12 @@ import hashlib
 import random
 import re
 
+import duckdb
+import numpy as np
+
 from epochwise.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from epochwise.llm.graph import components
-from epochwise.llm.jaccard_join import link_similar
+from epochwise.llm.jaccard_join import least_met, link_similar, short_prefix
 from epochwise.llm.substring_dedup import drop_repeated_passages, phrases, spans_of
 
 
@@ -65,6 +68,37 @@ def test_similar_documents_match_brute_force(docs_of):
     assert got == {i: (len(sets[i]), least[i]) for i in sets}
 
 
+def test_near_misses_of_one_text_stay_apart(docs_of):
+    base = words(3, 150)
+    texts = {}
+    for copy in range(150):  # 80% alike: four changed words touch 16 of 147 shingles
+        changed = list(base)
+        for k in range(4):
+            changed[10 + 35 * k] = f"new{copy}x{k}"
+        texts[copy] = " ".join(changed)
+    texts[500] = texts[7] + " tail"
+    got = {r["doc_id"]: r["component_id"] for r in link_similar(docs_of(texts)).collect()}
+    assert got == {**{i: i for i in range(150)}, 500: 7}
+
+
+def test_prefix_bounds_hold_for_similar_sets():
+    draw = random.Random(1)
+    bound = {}
+    for _ in range(3000):
+        n = draw.randint(1, 80)
+        x = set(draw.sample(range(300), n))
+        y = set(draw.sample(sorted(x), max(1, n - draw.randint(0, n // 8)))) | set(draw.sample(range(300), draw.randint(0, n // 8)))
+        x, y = sorted([sorted(x), sorted(y)], key=len)
+        n, m, both = len(x), len(y), len(set(x) & set(y))
+        if 100 * both < 85 * (n + m - both):
+            continue
+        if (n, m) not in bound:
+            sql = f"{short_prefix(str(n), 85)}, {least_met(str(n), str(m), 85)}"
+            bound[n, m] = [int(v) for v in duckdb.sql(f"select {sql}").fetchall()[0]]
+        short, least = bound[n, m]
+        assert len(set(x[:short]) & set(y[:m - -(-85 * m // 100) + 1])) >= max(least, 1)
+
+
 def test_no_similar_documents_in_an_empty_table(docs_of):
     assert link_similar(docs_of(["a"]).limit(0)).count() == 0
 
@@ -98,3 +132,21 @@ def test_repeated_passage_without_stops_goes_from_mid_sentence(docs_of):
         assert got[2 * i] == texts[2 * i]
         left = len(got[2 * i + 1].split()) - 40
         assert 0 <= left <= 0.2 * len(passage)
+
+
+def test_removal_equals_brute_force_at_any_filter_size(docs_of):
+    draw = random.Random(9)
+    pool = [" ".join(words(i, draw.randint(4, 9))) + draw.choice([".", "", "\n"]) for i in range(60)]
+    texts = {d: " ".join(draw.choices(pool, k=draw.randint(0, 12)) * draw.choice([1, 1, 2])) for d in range(80)}
+    seen, gone = {}, {}
+    for d, text in texts.items():
+        hashes, _, _, bounds = phrases(text.encode())
+        runs = spans_of(np.diff(bounds), 3, 20)
+        for first, last in runs:
+            span = tuple(hashes[bounds[first]:bounds[last + 1]])
+            if seen.setdefault(span, (d, first)) != (d, first):
+                gone.setdefault(d, set()).update(range(first, last + 1))
+    for bits in (64, 1 << 28):
+        got = {r["doc_id"]: r["n_removed"] for r in drop_repeated_passages(docs_of(texts), filter_bits=bits).collect()}
+        assert got == {d: len(gone.get(d, ())) for d in texts}
+    assert drop_repeated_passages(docs_of(["a"]).limit(0)).count() == 0

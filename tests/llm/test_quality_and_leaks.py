@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
 import sys
+from collections import Counter
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -64,6 +66,41 @@ def test_items_are_found_without_the_template_they_share(docs_of, spark):
     assert got == {(i, i): round(32 / (36 + 80 / 40), 3) for i in range(40)}
 
 
+def test_index_finds_what_comparing_all_windows_finds(docs_of, spark):
+    draw = random.Random(4)
+    pool = [f"w{k}" for k in range(400)]
+    items = {i: draw.choices(pool, k=draw.choice([15, 24, 40])) for i in range(30)}
+    items[30] = items[0]  # two items with one text
+    texts = {}
+    for d in range(150):
+        part = list(items[draw.randrange(30)])
+        for at in draw.sample(range(len(part)), draw.randrange(3)):
+            part[at] = "changed"
+        texts[d] = [*draw.choices(pool, k=draw.randrange(30)), *part, *draw.choices(pool, k=draw.randrange(30))]
+
+    def shingles(words):
+        return {tuple(words[k:k + 5]) for k in range(len(words) - 4)}
+    holders = Counter(s for item in items.values() for s in shingles(item))
+    want = {}
+    for d, words in texts.items():
+        for i, item in items.items():
+            own = shingles(item)
+            total = sum(1 / holders[s] for s in own)
+            best = max(sum(1 / holders[s] for s in own & shingles(words[max(k, 0):k + len(item)])) / total
+                       for k in range(-len(item), len(words)))
+            if best >= 0.8 - 1e-9:
+                want[d, i] = round(best, 6)
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in items.items()], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]): round(r["similarity"], 6)
+           for r in find_leaks(docs_of({d: " ".join(words) for d, words in texts.items()}), benchmark).collect()}
+    assert got.items() <= want.items() and len(got) >= 0.95 * len(want) > 50
+
+
+def test_no_documents_hold_no_leaks(docs_of, spark):
+    benchmark = spark.createDataFrame([(1, "one two three four five six")], "item_id long, text string")
+    assert find_leaks(docs_of(["a"]).limit(0), benchmark).count() == 0
+
+
 def test_pipeline_packs_what_its_stages_keep(spark, sf_small):
     packed = corpus_pipeline.run(spark, sf_small)
     ends = packed.groupBy("sequence_id").agg({"length": "sum"}).collect()
