@@ -147,7 +147,8 @@ def link_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, least_perc
     filled = rows.filter("n > 0")
     vertices = written(filled.groupBy("content").agg(
         F.min("id").alias("v"), F.first("n").alias("n"), F.first("key").alias("key")), "vertices")
-    groups = filled.groupBy("n", "key").agg(F.min("id").alias("g"), F.first("prefix").alias("prefix"))
+    groups = written(filled.groupBy("n", "key").agg(F.min("id").alias("g"), F.first("prefix").alias("prefix"))
+                     .select("g", "n", "prefix"), "groups")
     posted = groups.select("g", "n", F.posexplode("prefix").alias("at", "shingle"))
     shared = written(posted.groupBy("shingle").count().filter("count > 1").select("shingle"), "shared-shingles")
     postings = written(posted.join(_bounded(shared), "shingle"), "postings")
@@ -206,12 +207,14 @@ def link_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, least_perc
                                              F.col("c").alias("d"), F.col("c_high").alias("d_high")), "shingle")
                    .filter(f"(n < m or n = m and g < h) and {fits} and not (c = d and c = c_high and d = d_high)")
                    .groupBy("g", "h", "n", "m").count().filter(f"count >= {least_met('n', 'm', least_percent)}")
-                   .select("g", "h")
+                   .join(groups.select("g", F.col("prefix").alias("left")), "g")
+                   .join(groups.select(F.col("g").alias("h"), F.col("prefix").alias("right")), "h")
+                   .filter(F.size(F.array_intersect("left", "right")) >= F.expr(enough)).select("g", "h")
                    .unionAll(where.filter("k > 1 and v = g").select("g", F.col("g").alias("h"))))
     found = verified(group_pairs.join(where.select(F.col("v").alias("a"), "g", F.col("c").alias("c1")), "g")
                      .join(where.select(F.col("v").alias("b"), F.col("g").alias("h"), F.col("c").alias("c2")), "h")
                      .filter("c1 != c2 and (g != h or a < b)").select("a", "b"))
-    discard(postings, placed_last, open_)
+    discard(postings, placed_last, open_, groups)
     if not found.isEmpty():
         merged = components(merged.select(F.col("id").alias("a"), F.col("component").alias("b")).unionAll(found))
 
