@@ -50,6 +50,43 @@ def confusion_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return mx.confusion(mx.binary_rows(_clean(spark, base_dir, [])), GROUP, inclusive=True)
 
 
+def threshold_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confusion counts of binary runs at every decision threshold, and the area under the ROC curve.
+
+    One histogram of the scores gives all counts: those at a threshold are sums over the
+    scores from there up.  Sums run within narrow score ranges and over the ranges'
+    totals, so no task sorts a whole run.
+    """
+    d = mx.binary_rows(_clean(spark, base_dir, [])).filter(F.col("label").isin(0, 1))
+    score = F.when(F.col("z0") == 0, F.lit(0.0)).otherwise(F.col("z0"))
+    hist = (d.groupBy(*GROUP, score.alias("z")).agg(F.count_if(F.col("label") == 1).alias("p"), F.count_if(F.col("label") == 0).alias("n"))
+            .withColumn("part", F.floor(F.greatest(F.lit(-1e4), F.least(F.lit(1e4), F.col("z") * 32)))))
+    above = Window.partitionBy(*GROUP).orderBy(F.desc("part")).rowsBetween(Window.unboundedPreceding, -1)
+    all_parts = Window.partitionBy(*GROUP)
+    parts = (hist.groupBy(*GROUP, "part").agg(F.sum("p").alias("pp"), F.sum("n").alias("pn"))
+             .select(*GROUP, "part", F.coalesce(F.sum("pp").over(above), F.lit(0)).alias("p_above"),
+                     F.coalesce(F.sum("pn").over(above), F.lit(0)).alias("n_above"),
+                     F.sum("pp").over(all_parts).alias("all_p"), F.sum("pn").over(all_parts).alias("all_n")))
+    within = Window.partitionBy(*GROUP, "part").orderBy(F.desc("z"))
+    rows = (hist.join(parts, [*GROUP, "part"])
+            .withColumn("tp", F.col("p_above") + F.sum("p").over(within))
+            .withColumn("fp", F.col("n_above") + F.sum("n").over(within)))
+    # Pairs won by the label-1 row, ties half.
+    won = (rows.groupBy(*GROUP).agg(F.sum(F.col("n") * (F.col("tp") - F.col("p") / 2)).alias("won"))
+           .withColumnsRenamed({c: f"_{c}" for c in GROUP}))
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("all_p") - F.col("tp")
+
+    def ratio(a, b):
+        return F.coalesce(F.try_divide(a.cast("double"), b.cast("double")), F.lit(0.0))
+
+    precision, recall = ratio(tp, tp + fp), ratio(tp, tp + fn)
+    return (rows.join(won, [F.col(c) == F.col(f"_{c}") for c in GROUP])
+            .select(*GROUP, F.col("z").cast("float").alias("threshold"), "tp", "fp", (F.col("all_n") - fp).alias("tn"),
+                    fn.alias("fn"), precision.alias("precision"), recall.alias("recall"),
+                    ratio(2 * precision * recall, precision + recall).alias("f1"), ratio(fp, F.col("all_n")).alias("fpr"),
+                    F.try_divide(F.col("won"), F.col("all_p").cast("double") * F.col("all_n")).alias("auc")))
+
+
 def binary_log_loss(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean binary cross-entropy from logits."""
     d = mx.binary_rows(_clean(spark, base_dir, []))
@@ -226,6 +263,20 @@ r AS (SELECT *, coalesce((tp + tn)::DOUBLE / nullif(tp + tn + fp + fn, 0), 0) AS
 SELECT *, coalesce(2 * precision * recall / nullif(precision + recall, 0), 0) AS f1 FROM r
 """
 
+THRESHOLD_CURVE_SQL = f"""
+WITH r AS (SELECT run_id, epoch, split, label, CASE WHEN z0 = 0 THEN 0 ELSE z0 END AS z
+           FROM ({BINARY_ROWS_SQL}) WHERE label IN (0, 1)),
+h AS (SELECT run_id, epoch, split, z, count(*) FILTER (label = 1) AS p, count(*) FILTER (label = 0) AS n FROM r GROUP BY ALL),
+c AS (SELECT *, sum(p) OVER down AS tp, sum(n) OVER down AS fp, sum(p) OVER g AS ap, sum(n) OVER g AS an
+      FROM h WINDOW down AS (PARTITION BY run_id, epoch, split ORDER BY z DESC), g AS (PARTITION BY run_id, epoch, split))
+SELECT run_id, epoch, split, CAST(z AS FLOAT) AS threshold, CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp,
+       CAST(an - fp AS BIGINT) AS tn, CAST(ap - tp AS BIGINT) AS fn, tp / (tp + fp) AS precision,
+       CASE WHEN ap = 0 THEN 0 ELSE tp / ap END AS recall, 2 * tp / (ap + tp + fp) AS f1,
+       CASE WHEN an = 0 THEN 0 ELSE fp / an END AS fpr,
+       sum(n * (tp - p / 2)) OVER (PARTITION BY run_id, epoch, split) / nullif(ap * an, 0) AS auc
+FROM c
+"""
+
 BINARY_LOG_LOSS_SQL = f"""
 SELECT run_id, epoch, split, count(*) AS n,
        avg(greatest(z0, 0) - z0 * label + ln(1 + exp(-abs(z0)))) AS log_loss

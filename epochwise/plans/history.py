@@ -10,6 +10,7 @@ from epochwise.operators import history as hx
 from epochwise.operators import metrics as mx
 from epochwise.plans._io import write_csv, write_parquet
 from epochwise.plans.evaluation import entropy_rows
+from epochwise.sources.delimited import read_delimited
 from epochwise.sources.tables import read_table
 
 EPOCH_METRICS_SCHEMA = ("source_file string, epoch int, train_loss double, test_loss double, "
@@ -87,6 +88,30 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).option("header", True).csv(path)
 
 
+METRIC_FILE_SCHEMA = ("epoch int, train_loss double, test_loss double, train_accuracy double, "
+                      "test_accuracy double, batch_size double")
+METRIC_FILE_ENDING = "_metrics.csv"
+
+
+def load_metric_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of all ``*_metrics.csv`` files at any depth below ``folder``.
+
+    ``run_id`` is the file name without that ending and ``folder`` the path from ``folder``
+    to the file, '' at the top.  Values keep the stated types, and files of one name in
+    different folders all count.  Spark reports a file's path as an encoded address, so it
+    is decoded before it is cut.
+    """
+    rows = read_delimited(spark, folder, METRIC_FILE_SCHEMA, ",", recursiveFileLookup=True,
+                          pathGlobFilter=f"*{METRIC_FILE_ENDING}")
+    # A plus sign is plain in an address, but the decoder would turn it into a blank.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath().rstrip("/") + "/"
+    inner = path.substr(F.instr(path, root) + F.lit(len(root)), F.length(path))
+    name = F.substring_index(inner, "/", -1)
+    return rows.select(name.substr(F.lit(1), F.length(name) - len(METRIC_FILE_ENDING)).alias("run_id"),
+                       F.regexp_replace(inner, "/?[^/]*$", "").alias("folder"), *rows.columns)
+
+
 def _field(name: str):
     return lambda x: x[name].cast("double")
 

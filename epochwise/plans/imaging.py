@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epochwise.functions.keyed import exact_rank, u, u_value, with_quantile_bucket
 from epochwise.functions.sqltext import duck_u
+from epochwise.operators import augment
 from epochwise.operators import images as im
 from epochwise.operators.sampling import (assign_batches as batch_rows, class_quotas, in_batch_partner,
                                           random_split, shuffle_positions, stratified_pick)
 from epochwise.plans._io import write_parquet
 from epochwise.plans.preparation import _stratified_sql
-from epochwise.sources.images import decode_images
+from epochwise.sources.images import decode_images, validate_images
 from epochwise.sources.tables import read_table
 
 
@@ -211,6 +212,61 @@ def cutmix(spark: SparkSession, base_dir: str, side: int = 28) -> DataFrame:
                                  F.col("y0"), F.col("y1"), F.lit(side * side)).alias("data"))
 
 
+def _colour_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usable colour training images, still as uploaded bytes."""
+    usable = validate_images(read_table(spark, base_dir, "images")).filter("reason IS NULL")
+    return (usable.filter("dataset = 'colour' AND split = 'train' AND channels = 3")
+            .select("image_id", "label", "pixels", "height", "width"))
+
+
+def augmented_epochs(spark: SparkSession, base_dir: str, epochs: int = 10) -> DataFrame:
+    """Every colour training image after the whole augmentation chain, with fresh draws in each epoch."""
+    rows = (_colour_uploads(spark, base_dir).withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+            .withColumn("draws", augment.draws("image_id")))
+    return rows.mapInArrow(augment.augmenter(["epoch", "image_id", "label"]),
+                           "epoch int, image_id long, label int, data array<double>")
+
+
+def mixed_training_batches(spark: SparkSession, base_dir: str, epochs: int = 10, batch_size: int = 128,
+                           mix_share: float = 0.5) -> DataFrame:
+    """Shuffled batches of augmented images, each batch mixed by MixUp, by CutMix or left as it is.
+
+    Ranking and pairing move ids alone.  Uploaded bytes join the finished plan, and both
+    images of a pair are augmented and mixed in one step.
+    """
+    images = _colour_uploads(spark, base_dir)
+    batches = batch_rows(images.select("image_id", "label"), "image_id", batch_size, list(range(epochs)))
+    batch = ["epoch", "batch_id"]
+    order = Window.partitionBy(*batch).orderBy("draw", "pos")
+    partners = (batches.select(*batch, F.col("image_id").alias("partner_id"), F.col("label").alias("partner_label"),
+                               "pos", u("perm", "epoch", "batch_id", "pos").alias("draw"))
+                .withColumn("pos", (F.row_number().over(order) - 1).cast("int")).drop("draw"))
+    mix, share = u("mix", *batch), u("lam", *batch)
+    half = F.floor(F.floor(augment.SIDE * F.sqrt(1 - share)) / 2).cast("int")
+
+    def edge(tag: str, move: Column) -> Column:
+        at = F.floor(u(tag, *batch) * augment.SIDE).cast("int") + move
+        return F.greatest(F.lit(0), F.least(F.lit(augment.SIDE), at))
+    area = (F.col("x1") - F.col("x0")) * (F.col("y1") - F.col("y0"))
+    mixed = F.col("mode") != "none"
+    plan = (batches.join(partners, [*batch, "pos"])
+            .withColumn("mode", F.when(mix < mix_share / 2, "mixup").when(mix < mix_share, "cutmix").otherwise("none"))
+            .withColumns({"x0": edge("cx", -half), "x1": edge("cx", half), "y0": edge("cy", -half), "y1": edge("cy", half)})
+            .withColumn("lam", F.when(F.col("mode") == "mixup", share)
+                        .when(F.col("mode") == "cutmix", 1 - area / augment.SIDE**2).otherwise(1.0))
+            .withColumn("partner_id", F.when(mixed, F.col("partner_id")))
+            .withColumn("y_b", F.when(mixed, F.col("partner_label")).otherwise(F.col("label"))))
+    own = images.select("image_id", "pixels", "height", "width")
+    other = own.toDF("partner_id", "partner_pixels", "partner_height", "partner_width")
+    kept = ["epoch", "image_id", "batch_id", "pos", "mode", "partner_id", "lam", "y_a", "y_b"]
+    return (plan.withColumnRenamed("label", "y_a").join(own, "image_id").join(other, "partner_id", "left")
+            .withColumns({"draws": augment.draws("image_id"), "partner_draws": augment.draws("partner_id")})
+            .select(*kept, "x0", "x1", "y0", "y1", *(f"{side}{c}" for side in ("", "partner_")
+                                                     for c in ("pixels", "height", "width", "draws")))
+            .mapInArrow(augment.mixer(kept), "epoch int, image_id long, batch_id long, pos int, mode string, "
+                                             "partner_id long, lam double, y_a int, y_b int, data array<double>"))
+
+
 def filter_bank(n: int = 4) -> list[list[float]]:
     """Four fixed 3x3 filters with keyed weights in [-0.1, 0.1]."""
     return [[0.1 * (2 * u_value("filter", o, a, b) - 1) for a in range(3) for b in range(3)] for o in range(n)]

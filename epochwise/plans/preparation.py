@@ -15,6 +15,8 @@ from epochwise.operators.sampling import stratified_split
 from epochwise.plans._io import write_parquet
 from epochwise.sources.contacts import (NUMERIC_COLUMNS, TEXT_COLUMNS, distinct_contacts,
                                         exact_yes_label, ingest_contacts)
+from epochwise.session import work_path
+from epochwise.sources.delimited import read_delimited, write_delimited
 from epochwise.sources.tables import read_table
 
 HOUSING_FEATURES = ["med_inc", "house_age", "ave_rooms", "ave_bedrms", "population",
@@ -41,6 +43,17 @@ HAVING lower(trim(any_value(y))) IN ('yes', 'no')
 """
 
 
+def delimited_contacts_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exchange contacts as semicolon-delimited text: write every row, then return what the files hold."""
+    contacts = read_table(spark, base_dir, "bank_contacts")
+    folder = work_path(spark, "contacts-text")
+    write_delimited(contacts, folder)
+    return read_delimited(spark, folder, contacts.schema)
+
+
+DELIMITED_CONTACTS_ROUNDTRIP_SQL = "SELECT * FROM bank_contacts"
+
+
 def binarize_target(spark: SparkSession, base_dir: str) -> DataFrame:
     """1 when y is exactly 'yes', else 0; case and spaces matter."""
     raw = read_table(spark, base_dir, "bank_contacts").select("contact_id", "y")
@@ -320,6 +333,22 @@ FROM u JOIN l USING (species_key)
 """
 
 
+def one_hot_labels(spark: SparkSession, base_dir: str, on_value: float = 1.75) -> DataFrame:
+    """Class labels as dense target vectors with ``on_value`` at the label's position, for squared-error fits."""
+    rows, labels = specimen_rows(spark, base_dir)
+    places = F.sequence(F.lit(0), F.lit(max(labels.count(), 1) - 1))
+    return rows.select("specimen_id", "label", F.transform(
+        places, lambda k: F.when(k == F.col("label"), F.lit(on_value)).otherwise(F.lit(0.0))).alias("target"))
+
+
+ONE_HOT_LABELS_SQL = f"""
+WITH rows AS ({SPECIMENS_INGEST_SQL})
+SELECT specimen_id, label, list_transform(range((SELECT max(label) + 1 FROM rows)),
+                                          lambda k: CASE WHEN k = label THEN 1.75 ELSE 0 END)::DOUBLE[] AS target
+FROM rows
+"""
+
+
 # ---------------------------------------------------------------- leak-free training table
 
 LEAKFREE_COLUMNS = ["duration", "euribor3m"]

@@ -10,6 +10,7 @@ CASES = [
     ("binary_accuracy", ev.binary_accuracy, ev.BINARY_ACCURACY_SQL, G),
     ("multiclass_accuracy", ev.multiclass_accuracy, ev.MULTICLASS_ACCURACY_SQL, G),
     ("confusion_metrics", ev.confusion_metrics, ev.CONFUSION_METRICS_SQL, G),
+    ("threshold_curve", ev.threshold_curve, ev.THRESHOLD_CURVE_SQL, [*G, "threshold"]),
     ("binary_log_loss", ev.binary_log_loss, ev.BINARY_LOG_LOSS_SQL, G),
     ("cross_entropy", ev.cross_entropy, ev.CROSS_ENTROPY_SQL, G),
     ("mixed_label_metrics", ev.mixed_label_metrics, ev.MIXED_LABEL_METRICS_SQL, G),
@@ -37,3 +38,14 @@ def test_approx_distinct_within_five_percent(spark, sf_mid):
              .agg(F.countDistinct("example_id")).collect()}
     for r in ev.approx_distinct_examples(spark, sf_mid).collect():
         assert abs(r["distinct_est"] - exact[r["run_id"]]) <= 0.05 * exact[r["run_id"]]
+
+
+def test_threshold_curve_holds_the_counts_at_one_half(spark, sf_mid):
+    curve = ev.threshold_curve(spark, sf_mid).filter("threshold >= 0").collect()
+    for want in ev.confusion_metrics(spark, sf_mid).collect():
+        rows = [r for r in curve if all(r[c] == want[c] for c in G)]
+        if rows:
+            got = min(rows, key=lambda r: r["threshold"])
+            assert [got[c] for c in ("tp", "fp", "tn", "fn")] == [want[c] for c in ("tp", "fp", "tn", "fn")]
+        else:  # every score is below one half
+            assert want["tp"] == want["fp"] == 0

@@ -16,6 +16,7 @@ CASES = [
     ("impute_mean", prep.impute_mean, prep.IMPUTE_MEAN_SQL, ["block_id"]),
     ("impute_median", prep.impute_median, prep.IMPUTE_MEDIAN_SQL, ["block_id"]),
     ("specimens_ingest", prep.specimens_ingest, prep.SPECIMENS_INGEST_SQL, ["specimen_id"]),
+    ("one_hot_labels", prep.one_hot_labels, prep.ONE_HOT_LABELS_SQL, ["specimen_id"]),
     ("leakfree_training_table", prep.leakfree_training_table, prep.LEAKFREE_TRAINING_TABLE_SQL,
      ["split", "label"]),
 ]
