@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epochwise.functions.keyed import u
+from epochwise.functions.keyed import exact_rank, u
+from epochwise.operators.joins import join_small
 
 MAX_CATEGORIES = 10_000
 
@@ -161,31 +162,57 @@ def approx_medians(df: DataFrame, features: str, width: int, accuracy: int = 10_
 
 # ---------------------------------------------------------------- one-hot encoding
 
+def category_table(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Drop-first one-hot encoder as a table: column, category, position.
+
+    Per column the distinct non-NULL values stand in code-point order.  The first has no
+    position; the rest are numbered from 0, column after column.  Values are ranked within
+    ranges of equal first bytes, so any number of categories will do.
+    """
+    stack = F.explode(F.array(*[F.struct(F.lit(i).alias("c"), F.lit(c).alias("column"), F.col(c).cast("string").alias("category"))
+                                for i, c in enumerate(columns)]))
+    cats = df.select(stack.alias("s")).select("s.*").filter(F.col("category").isNotNull()).distinct()
+    start = F.conv(F.rpad(F.hex(F.substring(F.encode("category", "UTF-8"), 1, 2)), 4, "0"), 16, 10).cast("long")
+    ranked = exact_rank(cats, ["c", "category"], F.col("c") * 65536 + start, out="r").persist()
+    firsts = sorted(tuple(row) for row in ranked.groupBy("c").agg(F.min("r")).collect())
+    dropped = F.coalesce(*(F.when(F.col("c") == c, F.lit(k + 1)) for k, (c, _) in enumerate(firsts)), F.lit(0))
+    is_first = F.col("r").isin([r for _, r in firsts])
+    return ranked.select("column", "category", F.when(~is_first, F.col("r") - dropped).cast("int").alias("position"))
+
+
 def fit_categories(df: DataFrame, columns: list[str], max_categories: int = MAX_CATEGORIES) -> list:
-    """Drop-first one-hot encoder: per column the distinct non-NULL values in code-point
-    order, the first dropped, the rest numbered consecutively across columns.
+    """The rows of :func:`category_table`, for encoders small enough to become part of a plan.
 
-    Returns [(column, value, position or None)], a small fitted dictionary.
+    Returns [(column, value, position or None)] in order.
     """
-    stack = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
-                                for c in columns]))
-    cats = (df.select(stack.alias("s")).select("s.column", "s.value")
-            .filter(F.col("value").isNotNull()).distinct())
-    n = cats.count()
+    table = category_table(df, columns)
+    n = table.count()
     if n > max_categories:
-        raise ValueError(f"{n} categories exceed the limit of {max_categories}")
-    rows = cats.collect()
+        raise ValueError(f"{n} categories exceed the limit of {max_categories}; join category_table instead")
     order = {c: i for i, c in enumerate(columns)}
-    rows.sort(key=lambda r: (order[r["column"]], r["value"].encode("utf-8")))
-    out, pos, seen = [], 0, set()
-    for r in rows:
-        if r["column"] not in seen:
-            seen.add(r["column"])
-            out.append((r["column"], r["value"], None))
-        else:
-            out.append((r["column"], r["value"], pos))
-            pos += 1
-    return out
+    return sorted((tuple(r) for r in table.collect()), key=lambda r: (order[r[0]], r[1].encode("utf-8")))
+
+
+def one_hot_positions(df: DataFrame, columns: list[str], table: DataFrame, out: str) -> DataFrame:
+    """Add the row's positions in the encoded vector: a sparse indicator vector of any width."""
+    for i, c in enumerate(columns):
+        own = table.filter((F.col("column") == c) & F.col("position").isNotNull()).select(
+            F.col("category").alias(f"_v{i}"), F.col("position").alias(f"_p{i}"))
+        df = join_small(df, own, F.col(c).cast("string") == F.col(f"_v{i}"), "left").drop(f"_v{i}")
+    places = [f"_p{i}" for i in range(len(columns))]
+    return df.withColumn(out, F.array_compact(F.array(*places))).drop(*places)
+
+
+def dense_indicators(positions: str, width: int) -> Column:
+    """A vector of ``width`` zeros with 1.0 at the given ascending positions."""
+    if not width:
+        return F.array().cast("array<double>")
+    # Runs of zeros between the positions, so the work is in proportion to the width alone.
+    ends = F.concat(F.col(positions), F.array(F.lit(width)))
+    starts = F.concat(F.array(F.lit(-1)), F.col(positions))
+    runs = F.zip_with(starts, ends, lambda a, b: F.concat(
+        F.when(a >= 0, F.array(F.lit(1.0))).otherwise(F.array().cast("array<double>")), F.array_repeat(F.lit(0.0), b - a - 1)))
+    return F.flatten(runs)
 
 
 def one_hot_vector(encoder: list) -> Column:

@@ -71,14 +71,12 @@ def one_hot_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drop-first one-hot positions of every contact's text values, in long form."""
     raw = read_table(spark, base_dir, "bank_contacts").select("contact_id", *TEXT_COLUMNS)
     d = distinct_contacts(raw, TEXT_COLUMNS)
-    enc = fx.fit_categories(d, TEXT_COLUMNS)
-    width = sum(1 for e in enc if e[2] is not None)
-    cat_table = spark.createDataFrame(enc, "column string, category string, position int")
+    table = fx.category_table(d, TEXT_COLUMNS)
+    width = table.filter("position IS NOT NULL").count()
     long = d.select("contact_id", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).alias("category")) for c in TEXT_COLUMNS
     ])).alias("s")).select("contact_id", "s.column", "s.category")
-    # The fitted dictionary is bounded by MAX_CATEGORIES rows.
-    return (long.join(F.broadcast(cat_table), ["column", "category"], "left")
+    return (join_small(long, table, ["column", "category"], "left")
             .select("contact_id", "column", "category", "position",
                     F.lit(width).cast("int").alias("width")))
 
@@ -109,15 +107,36 @@ ONE_HOT_CATEGORIES_SQL = _one_hot_sql()
 def preprocess_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Standardise the numeric columns, one-hot the text columns, pack one vector."""
     raw = read_table(spark, base_dir, "bank_contacts")
-    d = distinct_contacts(raw, NUMERIC_COLUMNS + TEXT_COLUMNS + ["y"])
+    # Three passes read the contacts, and copies need collapsing only once.
+    d = distinct_contacts(raw, NUMERIC_COLUMNS + TEXT_COLUMNS + ["y"]).persist()
     d = d.withColumn("num", fx.assemble(NUMERIC_COLUMNS))
     st = fx.fit_moments(d, "num", len(NUMERIC_COLUMNS))
-    enc = fx.fit_categories(d, TEXT_COLUMNS)
-    d = fx.standard_scale(d, "num", st["m"], st["sp"])
-    return d.select("contact_id", F.concat(F.col("num"), fx.one_hot_vector(enc)).alias("features"),
+    table = fx.category_table(d, TEXT_COLUMNS)
+    width = table.filter("position IS NOT NULL").count()
+    d = fx.one_hot_positions(fx.standard_scale(d, "num", st["m"], st["sp"]), TEXT_COLUMNS, table, "hot")
+    return d.select("contact_id", F.concat(F.col("num"), fx.dense_indicators("hot", width)).alias("features"),
                     exact_yes_label(F.col("y")).alias("label"))
 
 
+def _preprocess_sql() -> str:
+    scaled = ", ".join(f"(CAST(d.{c} AS DOUBLE) - s.{c}_m) / s.{c}_s" for c in NUMERIC_COLUMNS)
+    moments = ", ".join(f"avg({c}) AS {c}_m, coalesce(nullif(stddev_pop({c}), 0), 1) AS {c}_s" for c in NUMERIC_COLUMNS)
+    columns = ", ".join(f"any_value({c}) AS {c}" for c in [*NUMERIC_COLUMNS, "y"])
+    return f"""
+WITH d AS (SELECT contact_id, {columns} FROM bank_contacts GROUP BY contact_id),
+s AS (SELECT {moments} FROM d),
+hot AS (SELECT contact_id, any_value(width) AS width, list(position) FILTER (position IS NOT NULL) AS places
+        FROM ({ONE_HOT_CATEGORIES_SQL}) GROUP BY contact_id)
+SELECT contact_id, [{scaled}] || list_transform(range(width), lambda k: CASE WHEN list_contains(places, k) THEN 1.0 ELSE 0.0 END)
+           ::DOUBLE[] AS features,
+       CASE WHEN y = 'yes' THEN 1 ELSE 0 END AS label
+FROM d JOIN hot USING (contact_id) CROSS JOIN s
+"""
+
+
+PREPROCESS_TABLE_SQL = _preprocess_sql()
+
+
 def split_stratified(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact 80/20 split of distinct contacts with class quotas by largest remainder."""
     raw = read_table(spark, base_dir, "bank_contacts").select("contact_id", "y")
