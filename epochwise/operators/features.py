@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epochwise.functions.keyed import exact_rank, u
-from epochwise.operators.joins import join_small
+from epochwise.operators.joins import BROADCAST_MAX_ROWS
 
 MAX_CATEGORIES = 10_000
 
@@ -195,10 +195,11 @@ def fit_categories(df: DataFrame, columns: list[str], max_categories: int = MAX_
 
 def one_hot_positions(df: DataFrame, columns: list[str], table: DataFrame, out: str) -> DataFrame:
     """Add the row's positions in the encoded vector: a sparse indicator vector of any width."""
+    few = table.count() <= BROADCAST_MAX_ROWS
     for i, c in enumerate(columns):
         own = table.filter((F.col("column") == c) & F.col("position").isNotNull()).select(
             F.col("category").alias(f"_v{i}"), F.col("position").alias(f"_p{i}"))
-        df = join_small(df, own, F.col(c).cast("string") == F.col(f"_v{i}"), "left").drop(f"_v{i}")
+        df = df.join(F.broadcast(own) if few else own, F.col(c).cast("string") == F.col(f"_v{i}"), "left").drop(f"_v{i}")
     places = [f"_p{i}" for i in range(len(columns))]
     return df.withColumn(out, F.array_compact(F.array(*places))).drop(*places)
 
