@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epochwise.llm.spans import Span, digest, joined, luhn, overlaps
+from epochwise.llm.spans import Span, apart, digest, joined, luhn
 from epochwise.llm.storage import written
 from epochwise.sources.tables import read_table
 
@@ -87,7 +87,7 @@ def _loose_spans(text: str, base: list[Span]) -> list[Span]:
                 spans.append(("ip", *match.span()))
             elif 7 <= digits <= 19:
                 spans.append(("card" if digits >= 13 else "phone", *match.span()))
-    return [span for span in spans if not overlaps(span, base)]
+    return apart(spans, base)
 
 
 def votes(text: str, span: Span, strict: bool) -> list[int]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epochwise.llm.personal_data import span_report
-from epochwise.llm.spans import Span, overlaps
+from epochwise.llm.spans import Span, apart
 from epochwise.llm.storage import written
 from epochwise.sources.tables import read_table
 
@@ -113,8 +113,8 @@ def _scan(batches):
             spans = strict_spans(text)
             base.append([dict(zip(("kind", "start", "end"), s)) for s in spans])
             random.append([text[start:end] for kind, start, end in spans if kind != "assign"])
-            open_.append([{"start": m.start(), "token": m[0]} for m in TOKEN.finditer(text)
-                          if not overlaps(("", *m.span()), spans)])
+            tokens = apart([("", *m.span()) for m in TOKEN.finditer(text)], spans)
+            open_.append([{"start": start, "token": text[start:end]} for _, start, end in tokens])
         yield pa.RecordBatch.from_arrays(
             [batch["id"], pa.array(base, pa.list_(span)), pa.array(open_, pa.list_(token)),
              pa.array(random, pa.list_(pa.string()))], names=["id", "base", "open", "random"])

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
+from itertools import accumulate
 
 Span = tuple[str, int, int]
 
@@ -21,5 +23,9 @@ def digest(spans: list[Span]) -> str:
     return hashlib.sha256(joined(spans).encode()).hexdigest()
 
 
-def overlaps(span: Span, others: list[Span]) -> bool:
-    return any(span[1] < end and start < span[2] for _, start, end in others)
+def apart(spans: list[Span], others: list[Span]) -> list[Span]:
+    """Those of ``spans`` that overlap none of ``others``."""
+    by_start = sorted((start, end) for _, start, end in others)
+    reach = [0, *accumulate((end for _, end in by_start), max)]
+    # Of the others that begin before a span ends, the one that reaches furthest decides.
+    return [span for span in spans if reach[bisect_left(by_start, (span[2],))] <= span[1]]

@@ -3,7 +3,8 @@
 The pre-tokenizer always starts a new piece at a line break and at a space before a
 word.  So the ids of a text are those of its words in order, and a batch needs each
 distinct word encoded once.  Texts with runs of white space, whose pieces can span
-those places, are encoded whole, and so are texts with a NUL, which marks the cuts.
+those places, are encoded whole, and so are texts with a NUL, which marks the cuts, or
+with the end-of-text mark, which is one token and parts what stands around it.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import os
 
 import numpy as np
 
+END_OF_TEXT = "<|endoftext|>"  # its id follows those of all ordinary tokens
 # Split pattern of the byte_bpe_50k vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -35,11 +37,12 @@ class BatchEncoder:
         import tiktoken
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._bpe = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._bpe = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks,
+                                      special_tokens={END_OF_TEXT: len(ranks)})
         self._break = ranks[b"\n"]
 
     def encode(self, text: str) -> np.ndarray:
-        return np.array(self._bpe.encode_ordinary(text), dtype="<u4")
+        return np.array(self._bpe.encode(text, allowed_special="all"), dtype="<u4")
 
     def encode_batch(self, texts) -> list[np.ndarray]:
         """The ids of each text; null counts as empty."""
@@ -50,8 +53,8 @@ class BatchEncoder:
         distinct, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
 
         # A word with white space other than its leading space may belong to a longer piece.
-        plain = np.fromiter((w.removeprefix(" ").strip() == w.removeprefix(" ") != "" for w in distinct),
-                            bool, len(distinct))
+        plain = np.fromiter((w.removeprefix(" ").strip() == w.removeprefix(" ") != "" and END_OF_TEXT not in w
+                             for w in distinct), bool, len(distinct))
         ids = self.encode("".join(w + "\n" for w, ok in zip(distinct, plain) if ok) + ".")
         ends = np.flatnonzero(ids == self._break)
         starts, lengths = np.zeros((2, len(distinct)), np.int64)

@@ -23,9 +23,7 @@ def texts(n: int) -> list[str]:
 
 
 def byte_bpe() -> Tokenizer:
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_ids_equal_the_tokenizer():
