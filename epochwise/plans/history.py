@@ -12,6 +12,7 @@ from epochwise.plans._io import write_csv, write_parquet
 from epochwise.plans.evaluation import entropy_rows
 from epochwise.sources.delimited import read_delimited
 from epochwise.sources.tables import read_table
+from epochwise.sources.versioned import load_version, publish, read_buckets, write_buckets
 
 EPOCH_METRICS_SCHEMA = ("source_file string, epoch int, train_loss double, test_loss double, "
                         "train_accuracy double, test_accuracy double, batch_size double, "
@@ -36,49 +37,61 @@ def run_metrics_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
     return h
 
 
-HISTORY_BUCKETS = 64
+#: Rows that a bucket of the stored history is meant to hold.
+BUCKET_ROWS = 1_000_000
 
 
-def _bucketed(winners: DataFrame, buckets: int) -> DataFrame:
-    return winners.withColumn("bucket", F.pmod(F.xxhash64("run_id"), F.lit(buckets)).cast("int"))
+def _bucketed(run_id, buckets: int):
+    return F.pmod(F.xxhash64(run_id), F.lit(buckets)).cast("int")
 
 
-def store_history(raw: DataFrame, table_dir: str, buckets: int = HISTORY_BUCKETS) -> None:
-    """Create the stored history table at ``table_dir`` from raw metric rows.
+def store_history(raw: DataFrame, table_dir: str, bucket_rows: int = BUCKET_ROWS) -> None:
+    """Make the raw metric rows the whole content of the stored history table at ``table_dir``.
 
-    Rows keep their winner-ordering fields and are partitioned into hash
-    buckets of run_id, so a later merge rewrites only the buckets it touches.
+    Rows keep their winner-ordering fields and are laid out in hash buckets of run_id, so
+    a later merge rewrites only the buckets it touches.
     """
-    _bucketed(hx.history_winners(raw), buckets).write.mode("overwrite").partitionBy("bucket").parquet(table_dir)
+    buckets = raw.count() // bucket_rows + 1
+    winners = hx.history_winners(raw).withColumn("bucket", _bucketed("run_id", buckets)).repartition("bucket")
+    spark = raw.sparkSession
+    publish(spark, table_dir, write_buckets(winners, table_dir, load_version(spark, table_dir), buckets))
 
 
 def merge_history(spark: SparkSession, table_dir: str, raw_increment: DataFrame,
-                  buckets: int = HISTORY_BUCKETS) -> None:
-    """Upsert newly arrived metric rows into the stored history table in place.
-
-    The increment is cleaned with the history's winner rule; per (run_id,
-    epoch) the stored row and the increment's row compete under the same rule,
-    so a later file replaces, an absent pair is inserted and re-applying an
-    increment changes nothing.  Only the hash buckets the increment touches are
-    read (partition pruning) and rewritten (dynamic partition overwrite); the
-    merged buckets are checkpointed first so the rewrite never reads the files
-    it replaces.
+                  bucket_rows: int = BUCKET_ROWS) -> None:
+    """Upsert newly arrived metric rows into the stored history table.
+
+    The increment is cleaned with the history's winner rule; per (run_id, epoch) the stored
+    row and the increment's row compete under the same rule, so a later file replaces, an
+    absent pair is inserted and re-applying an increment changes nothing.  Only the buckets
+    the increment touches are read and written anew.  Once buckets hold four times the rows
+    they should, the merge spreads the table over more of them.
+
+    The merge takes effect in one step at its end: a stop before leaves the table as it was.
+    Of two merges at the same time, the later one raises FileExistsError and can be repeated.
     """
-    inc = _bucketed(hx.history_winners(raw_increment), buckets)
-    touched = [r["bucket"] for r in inc.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    stored = spark.read.parquet(table_dir).filter(F.col("bucket").isin(touched))
-    both = stored.unionByName(inc)
-    merged = both.groupBy("bucket", "run_id", "epoch").agg(F.max("w").alias("w"))
-    merged = merged.repartition("bucket").checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table_dir))
-
-
-def read_stored_history(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The clean history held in a stored history table."""
-    return hx.history_rows(spark.read.parquet(table_dir))
+    before = load_version(spark, table_dir)
+    if before is None:
+        return store_history(raw_increment, table_dir, bucket_rows)
+    stored_rows = sum(before.rows.values())
+    if stored_rows > 4 * bucket_rows * before.buckets:
+        buckets, touched = stored_rows // bucket_rows + 1, None
+    else:
+        buckets = before.buckets
+        run_ids = raw_increment.select(hx.run_id_from_path(F.col("source_file")).alias("run_id"))
+        touched = [r["bucket"] for r in run_ids.select(_bucketed("run_id", buckets).alias("bucket")).distinct().collect()]
+        if not touched:
+            return
+    both = read_buckets(spark, table_dir, before, touched).unionByName(hx.history_winners(raw_increment))
+    # The rows move once: a bucket's task also finds its winners.
+    merged = (both.withColumn("bucket", _bucketed("run_id", buckets)).repartition("bucket")
+              .groupBy("bucket", "run_id", "epoch").agg(F.max("w").alias("w")))
+    publish(spark, table_dir, write_buckets(merged, table_dir, before, buckets, touched))
+
+
+def read_stored_history(spark: SparkSession, table_dir: str, version: int | None = None) -> DataFrame:
+    """The clean history held in a stored history table, now or in an earlier version."""
+    return hx.history_rows(read_buckets(spark, table_dir, load_version(spark, table_dir, version)))
 
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
