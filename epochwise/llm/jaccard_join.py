@@ -7,8 +7,9 @@ unsuitable sizes go, and the members of the others are compared exactly.
 
 The result says which documents hang together, so the join needs no comparison between
 documents known to be connected.  It first compares every group with one group per shared
-shingle, merges what is linked, and repeats this with other groups while it helps.  Then
-it compares all remaining pairs that share enough of their prefixes and are not connected
+shingle, merges what is linked, and repeats this with other groups while it helps.  From the
+second time on these others differ between shingles, so a large cluster whose members are
+similar to only a few of each other hangs together after some turns.  Then it compares all remaining pairs that share enough of their prefixes and are not connected
 yet.  Similar sets share more than one prefix shingle unless their sizes are far apart,
 so few pairs ever need their texts again.
 """
@@ -30,6 +31,8 @@ LEAST_PERCENT = 85
 #: Shingles kept as "frequent"; only the order depends on them, never the result.
 FREQUENT_SHINGLES = 1 << 18
 BROADCAST_NUMBERS = 4_000_000
+#: Orders of the groups, dealt over the shingles, that choose the group to compare with.
+HEAD_ORDERS = 16
 
 
 def prefix(shingles: np.ndarray, frequent: np.ndarray, ranks: np.ndarray, least_percent: int) -> np.ndarray:
@@ -169,6 +172,12 @@ def link_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, least_perc
         discard(pairs, wanted, sets)
         return links
 
+    def alike(pairs: DataFrame) -> DataFrame:
+        """The pairs (g, h) of groups, with sizes n and m, that share enough of their prefixes."""
+        return (pairs.join(groups.select("g", F.col("prefix").alias("left")), "g")
+                .join(groups.select(F.col("g").alias("h"), F.col("prefix").alias("right")), "h")
+                .filter(F.size(F.array_intersect("left", "right")) >= F.expr(enough)).select("g", "h"))
+
     fits = f"100 * least(n, m) >= {least_percent} * greatest(n, m)"
     enough = least_shared("n", "m", least_percent)
     # Within a group, the first vertex stands for the others.
@@ -179,16 +188,18 @@ def link_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, least_perc
         turn += 1
         if turn > 1:
             discard(placed)
+        orders = HEAD_ORDERS if turn > 1 else 1
         placed = written(postings.join(merged, F.col("g") == F.col("id"), "left")
                          .select("shingle", "at", "g", "n", F.coalesce("component", "g").alias("c")), "placed")
+        order = F.xxhash64("g", F.lit(turn), F.pmod("shingle", F.lit(orders)))
         heads = written(placed.groupBy("shingle").agg(
-            F.min(F.struct(F.xxhash64("g", F.lit(turn)), "g", F.col("n").alias("m"), "c")).alias("head"),
+            F.min(F.struct(order, "g", F.col("n").alias("m"), "c")).alias("head"),
             F.min("c").alias("low"), F.max("c").alias("high")).filter("low != high")
             .select("shingle", F.col("head.g").alias("a"), "head.m", F.col("head.c").alias("d")), "heads")
-        # Another head may hide some shared shingles, so half of those needed will do here.
-        found = verified(placed.join(heads, "shingle").filter(f"c != d and {fits}")
-                         .groupBy("a", F.col("g").alias("b"), "n", "m").count().filter(f"2 * count >= {enough}")
-                         .select("a", "b"))
+        # Each order meets its part of the shared shingles, and another head may hide some: half will do here.
+        met = (placed.join(heads, "shingle").filter(f"c != d and {fits}")
+               .groupBy("g", F.col("a").alias("h"), "n", "m").count().filter(f"{2 * orders} * count >= {enough}"))
+        found = verified(alike(met).toDF("a", "b"))
         discard(heads)
         links = found.count()
         most = max(most, links)
@@ -203,14 +214,11 @@ def link_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, least_perc
     several = placed.groupBy("shingle").agg(F.min("c").alias("low"), F.max("c_high").alias("high")).filter("low != high")
     open_ = written(placed.join(several.select("shingle"), "shingle"), "open")
     smaller = open_.filter(F.col("at") < F.expr(short_prefix("n", least_percent)))
-    group_pairs = (smaller.join(open_.select("shingle", F.col("g").alias("h"), F.col("n").alias("m"),
-                                             F.col("c").alias("d"), F.col("c_high").alias("d_high")), "shingle")
-                   .filter(f"(n < m or n = m and g < h) and {fits} and not (c = d and c = c_high and d = d_high)")
-                   .groupBy("g", "h", "n", "m").count().filter(f"count >= {least_met('n', 'm', least_percent)}")
-                   .join(groups.select("g", F.col("prefix").alias("left")), "g")
-                   .join(groups.select(F.col("g").alias("h"), F.col("prefix").alias("right")), "h")
-                   .filter(F.size(F.array_intersect("left", "right")) >= F.expr(enough)).select("g", "h")
-                   .unionAll(where.filter("k > 1 and v = g").select("g", F.col("g").alias("h"))))
+    met = (smaller.join(open_.select("shingle", F.col("g").alias("h"), F.col("n").alias("m"),
+                                     F.col("c").alias("d"), F.col("c_high").alias("d_high")), "shingle")
+           .filter(f"(n < m or n = m and g < h) and {fits} and not (c = d and c = c_high and d = d_high)")
+           .groupBy("g", "h", "n", "m").count().filter(f"count >= {least_met('n', 'm', least_percent)}"))
+    group_pairs = alike(met).unionAll(where.filter("k > 1 and v = g").select("g", F.col("g").alias("h")))
     found = verified(group_pairs.join(where.select(F.col("v").alias("a"), "g", F.col("c").alias("c1")), "g")
                      .join(where.select(F.col("v").alias("b"), F.col("g").alias("h"), F.col("c").alias("c2")), "h")
                      .filter("c1 != c2 and (g != h or a < b)").select("a", "b"))

@@ -9,9 +9,11 @@ import re
 import duckdb
 import numpy as np
 
+from epochwise.llm import jaccard_join
 from epochwise.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from epochwise.llm.graph import components
 from epochwise.llm.jaccard_join import least_met, link_similar, short_prefix
+from epochwise.llm.storage import written
 from epochwise.llm.substring_dedup import drop_repeated_passages, phrases, spans_of
 
 
@@ -45,6 +47,22 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got == {**dict.fromkeys(range(11, 31), 10), **dict.fromkeys(range(40, 60), 1)}
 
 
+def similar_groups(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
+    """Number of shingles and smallest connected id of each text, by comparing all pairs."""
+    sets = {}
+    for i, text in texts.items():
+        w = (text or "").lower().split()
+        sets[i] = {tuple(w[k:k + 4]) for k in range(len(w) - 3)} or ({tuple(w)} if w else set())
+    links = [(a, b) for a in sets for b in sets
+             if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    least, before = {i: i for i in sets}, None
+    while least != before:
+        before = dict(least)
+        for a, b in links:
+            least[a] = min(least[a], least[b])
+    return {i: (len(sets[i]), least[i]) for i in sets}
+
+
 def test_similar_documents_match_brute_force(docs_of):
     texts = {0: None, 1: "", 2: "one two", 3: "ONE  two", 4: "one two three"}
     for group in range(4):
@@ -54,18 +72,28 @@ def test_similar_documents_match_brute_force(docs_of):
             for at in random.Random(copy).sample(range(60), copy // 3):
                 changed[at] = f"new{copy}"
             texts[100 + 10 * group + copy] = " ".join(changed + words(7, 3 * (copy % 2)))
-    sets = {}
-    for i, text in texts.items():
-        w = (text or "").lower().split()
-        sets[i] = {tuple(w[k:k + 4]) for k in range(len(w) - 3)} or ({tuple(w)} if w else set())
-    least = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
-                    least[a] = min(least[a], least[b])
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in link_similar(docs_of(texts)).collect()}
-    assert got == {i: (len(sets[i]), least[i]) for i in sets}
+    assert got == similar_groups(texts)
+
+
+def test_loose_cluster_hangs_together_without_comparing_all_pairs(docs_of, monkeypatch):
+    base, draw, texts = words(5, 200), random.Random(6), {}
+    for copy in range(400):  # two copies with more than four changed words between them are rarely similar
+        changed = list(base)
+        for at in draw.sample(range(200), draw.choice([1, 2, 3, 3, 4])):
+            changed[at] = f"new{copy}"
+        texts[copy] = " ".join(changed)
+    compared = []
+
+    def counting(df, name):
+        table = written(df, name)
+        if name == "pairs":
+            compared.append(table.count())
+        return table
+    monkeypatch.setattr(jaccard_join, "written", counting)
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in link_similar(docs_of(texts)).collect()}
+    assert got == similar_groups(texts)
+    assert sum(compared) < 400 * 399 / 2 / 4
 
 
 def test_near_misses_of_one_text_stay_apart(docs_of):
