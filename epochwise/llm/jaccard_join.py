@@ -9,9 +9,11 @@ The result says which documents hang together, so the join needs no comparison b
 documents known to be connected.  It first compares every group with one group per shared
 shingle, merges what is linked, and repeats this with other groups while it helps.  From the
 second time on these others differ between shingles, so a large cluster whose members are
-similar to only a few of each other hangs together after some turns.  Then it compares all remaining pairs that share enough of their prefixes and are not connected
-yet.  Similar sets share more than one prefix shingle unless their sizes are far apart,
-so few pairs ever need their texts again.
+similar to only a few of each other hangs together after some turns.  Then it compares
+all remaining pairs that share enough of their prefixes and are not connected yet.  Similar
+sets share more than one prefix shingle unless their sizes are far apart, so few pairs ever
+need their texts again.  Parity bits of the prefixes tell most pairs that differ too much
+apart as soon as they meet, so loose copies of one text leave few candidates.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ FREQUENT_SHINGLES = 1 << 18
 BROADCAST_NUMBERS = 4_000_000
 #: Orders of the groups, dealt over the shingles, that choose the group to compare with.
 HEAD_ORDERS = 16
+#: 64-bit words of parity bits per prefix.
+PARITY_WORDS = 4
 
 
 def prefix(shingles: np.ndarray, frequent: np.ndarray, ranks: np.ndarray, least_percent: int) -> np.ndarray:
@@ -62,10 +66,21 @@ def short_prefix(n: str, percent: int) -> str:
     return f"({n} - ceil({2 * percent} * {n} / {100 + percent}.0) + 1)"
 
 
-def least_met(n: str, m: str, percent: int) -> str:
-    """SQL for how many shingles meet at least, if the smaller set ``n`` only brings its short prefix."""
-    return (f"(ceil({percent} * ({n} + {m}) / {100 + percent}.0) "
-            f"- greatest(ceil({2 * percent} * {n} / {100 + percent}.0), ceil({percent} * {m} / 100.0)) + 1)")
+def parity_bits(shingles: str) -> str:
+    """SQL for an array of ``PARITY_WORDS`` words in which every shingle flips one bit.
+
+    Two sets differ in at least as many shingles as their words differ in bits.
+    """
+    flip = f"if((shiftright(s, 6) & {PARITY_WORDS - 1}) = k, shiftleft(1L, int(s & 63)), 0L)"
+    return (f"transform(sequence(0, {PARITY_WORDS - 1}), "
+            f"k -> aggregate({shingles}, 0L, (bits, s) -> bits ^ {flip}))")
+
+
+def may_agree(left: str, right: str, n: str, m: str, percent: int) -> str:
+    """SQL condition on the parity bits of two prefixes that all similar sets of ``n`` and ``m`` fulfil."""
+    differ = " + ".join(f"bit_count({left}[{k}] ^ {right}[{k}])" for k in range(PARITY_WORDS))
+    lengths = " + ".join(f"{size} - ceil({percent} * {size} / 100.0) + 1" for size in (n, m))
+    return f"{differ} <= {lengths} - 2 * {least_shared(n, m, percent)}"
 
 
 def _bounded(numbers: DataFrame) -> DataFrame:
@@ -212,12 +227,17 @@ def link_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, least_perc
         "v", "g", "k", F.coalesce("component", "v").alias("c")), "where")
     placed_last, placed = placed, placed.drop("c").join(where.groupBy("g").agg(F.min("c").alias("c"), F.max("c").alias("c_high")), "g")
     several = placed.groupBy("shingle").agg(F.min("c").alias("low"), F.max("c_high").alias("high")).filter("low != high")
-    open_ = written(placed.join(several.select("shingle"), "shingle"), "open")
+    open_ = written(placed.join(several.select("shingle"), "shingle")
+                    .join(groups.select("g", "prefix", F.expr(parity_bits("prefix")).alias("bits")), "g")
+                    .withColumn("before", F.expr("get(prefix, at - 1)")).drop("prefix"), "open")
     smaller = open_.filter(F.col("at") < F.expr(short_prefix("n", least_percent)))
     met = (smaller.join(open_.select("shingle", F.col("g").alias("h"), F.col("n").alias("m"),
-                                     F.col("c").alias("d"), F.col("c_high").alias("d_high")), "shingle")
-           .filter(f"(n < m or n = m and g < h) and {fits} and not (c = d and c = c_high and d = d_high)")
-           .groupBy("g", "h", "n", "m").count().filter(f"count >= {least_met('n', 'm', least_percent)}"))
+                                     F.col("c").alias("d"), F.col("c_high").alias("d_high"),
+                                     F.col("bits").alias("other"), F.col("before").alias("ahead")), "shingle")
+           # Two groups with the same shingle before this one have met there.
+           .filter(f"(n < m or n = m and g < h) and {fits} and not (c = d and c = c_high and d = d_high) "
+                   f"and coalesce(before != ahead, true) and {may_agree('bits', 'other', 'n', 'm', least_percent)}")
+           .select("g", "h", "n", "m").distinct())
     group_pairs = alike(met).unionAll(where.filter("k > 1 and v = g").select("g", F.col("g").alias("h")))
     found = verified(group_pairs.join(where.select(F.col("v").alias("a"), "g", F.col("c").alias("c1")), "g")
                      .join(where.select(F.col("v").alias("b"), F.col("g").alias("h"), F.col("c").alias("c2")), "h")

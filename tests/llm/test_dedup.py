@@ -12,7 +12,7 @@ import numpy as np
 from epochwise.llm import jaccard_join
 from epochwise.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from epochwise.llm.graph import components
-from epochwise.llm.jaccard_join import least_met, link_similar, short_prefix
+from epochwise.llm.jaccard_join import link_similar, may_agree, parity_bits, short_prefix
 from epochwise.llm.storage import written
 from epochwise.llm.substring_dedup import drop_repeated_passages, phrases, spans_of
 
@@ -121,10 +121,26 @@ def test_prefix_bounds_hold_for_similar_sets():
         if 100 * both < 85 * (n + m - both):
             continue
         if (n, m) not in bound:
-            sql = f"{short_prefix(str(n), 85)}, {least_met(str(n), str(m), 85)}"
-            bound[n, m] = [int(v) for v in duckdb.sql(f"select {sql}").fetchall()[0]]
-        short, least = bound[n, m]
-        assert len(set(x[:short]) & set(y[:m - -(-85 * m // 100) + 1])) >= max(least, 1)
+            bound[n, m] = int(duckdb.sql(f"select {short_prefix(str(n), 85)}").fetchall()[0][0])
+        assert set(x[:bound[n, m]]) & set(y[:m - -(-85 * m // 100) + 1])
+
+
+def test_parity_bits_pass_all_similar_sets_and_stop_most_others(spark):
+    draw = random.Random(2)
+    rows = []
+    for _ in range(3000):
+        both = draw.randint(1, 200)
+        x, y = sorted(([draw.getrandbits(64) - (1 << 63) for _ in range(draw.randint(0, both // 5))] for _ in "xy"), key=len)
+        common = [draw.getrandbits(64) - (1 << 63) for _ in range(both)]
+        sets = [x + common, y + common]  # rare shingles come first
+        first = [v[:len(v) - -(-85 * len(v) // 100) + 1] for v in sets]
+        rows.append((*first, *map(len, sets), 100 * both >= 85 * (len(x) + len(y) + both)))
+    table = spark.createDataFrame(rows, "x array<long>, y array<long>, n long, m long, similar boolean")
+    passed = table.selectExpr("*", f"{parity_bits('x')} as a", f"{parity_bits('y')} as b").selectExpr(
+        "similar", f"{may_agree('a', 'b', 'n', 'm', 85)} as passes").groupBy("similar", "passes").count().collect()
+    counts = {(r["similar"], r["passes"]): r["count"] for r in passed}
+    assert (True, False) not in counts and counts[True, True] > 500
+    assert counts[False, False] > counts[False, True]
 
 
 def test_no_similar_documents_in_an_empty_table(docs_of):
