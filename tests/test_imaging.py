@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from epochwise.functions.keyed import u_value
 from epochwise.plans import imaging as ig
-from epochwise.sources import images
+from epochwise.sources.images import MOST_VALUES, _decode
 from tests.oracle import assert_matches
 
 CASES = [
@@ -158,7 +158,7 @@ def test_decoding_yields_batches_of_bounded_size():
     side, n = 64, 600
     pixels = pa.array([bytes([i % 256]) * side * side for i in range(n)])
     shape = [pa.array([v] * n) for v in (side, side, 1)]
-    batches = list(images._decode(iter([(pixels, *shape)])))
+    batches = list(_decode(iter([(pixels, *shape)])))
     assert sum(map(len, batches)) == n
-    assert max(len(b.values) for b in batches) <= images.MOST_VALUES < n * side * side
+    assert max(len(b.values) for b in batches) <= MOST_VALUES < n * side * side
     assert [b[0].as_py() for b in (v for batch in batches for v in batch)] == [i % 256 / 255 for i in range(n)]
